@@ -355,10 +355,10 @@ def write_snapshots(spark, base):
     polls = _t(spark, base, "odds_polls")
     hist = days.select(F.lit("historical").alias("mode"), "file_name",
                        F.col("data").alias("payload"),
-                       F.struct(*[c for c in days.columns]).alias("_row"))
+                       F.to_json(F.struct(*days.columns)).alias("_row"))
     live = polls.select(F.lit("live").alias("mode"), "file_name",
                         F.col("bookmakers").alias("payload"),
-                        F.struct(*[c for c in polls.columns]).alias("_row"))
+                        F.to_json(F.struct(*polls.columns)).alias("_row"))
     store.write_snapshots(hist.unionByName(live), path)
     return store.read_snapshots(spark, path)
 

@@ -15,9 +15,11 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def get_spark(app_name: str = "courtline", master: str | None = None,
-              shuffle_partitions: int | None = None) -> SparkSession:
+              shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Return a session configured the way the library expects (UTC, AQE on, no UI)."""
     builder = SparkSession.builder.appName(app_name)
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     if master:
         builder = builder.master(master)
     builder = (
@@ -26,6 +28,7 @@ def get_spark(app_name: str = "courtline", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -48,17 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage. When it is unset (local
-    runs and tests) a fresh private folder is created and registered.
+    runs and tests) a fresh private folder is created and registered as the
+    context's checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="courtline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

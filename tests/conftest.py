@@ -16,10 +16,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = get_spark("courtline-tests", master="local[4]", shuffle_partitions=4)
+    s = get_spark("courtline-tests", master="local[4]", shuffle_partitions=4,
+                  conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="courtline-test-ckpt-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="courtline-test-ckpt-"))
     yield s
 
 
