@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import (
-    NEW_YORK, PACIFIC, local_date, local_day_start, parse_instant, parse_literal,
-    snapshot_file_parts, strip_ws,
+    NEW_YORK, PACIFIC, local_date, local_day_start, parse_instant, snapshot_file_parts, strip_ws,
+    with_parsed_literal,
 )
 from courtline.operators.common import first_per_key, small_side
 from courtline.schemas import BOOKMAKERS, GAMES, ODDS_COLUMNS, ODDS_KEY
@@ -30,9 +30,10 @@ def parse_bookmakers(polls: DataFrame) -> DataFrame:
     Columns: file_name, id, bookmakers (null when the text is not one complete
     literal list), parse_ok. ``[]`` parses to an empty list.
     """
-    parsed = parse_literal("bookmakers", BOOKMAKERS)
-    return polls.select("file_name", "id", parsed.alias("bookmakers")).withColumn(
-        "parse_ok", F.col("bookmakers").isNotNull())
+    parsed = with_parsed_literal(polls.select("file_name", "id", "bookmakers"), "bookmakers",
+                                 "parsed", BOOKMAKERS)
+    return parsed.select("file_name", "id", F.col("parsed").alias("bookmakers"),
+                         F.col("parsed").isNotNull().alias("parse_ok"))
 
 
 def _explode_books(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -73,14 +74,16 @@ def flatten_live_odds(polls: DataFrame) -> DataFrame:
     trimmed; repeated poll rows give repeated output rows.
     """
     keep = _GAME_COLS + _SNAPSHOT_COLS
-    df = polls.select(*keep, parse_literal("bookmakers", BOOKMAKERS).alias("bookmakers"))
+    df = with_parsed_literal(polls.select(*keep, F.col("bookmakers").alias("_text")), "_text",
+                             "bookmakers", BOOKMAKERS).drop("_text")
     return _explode_books(df, keep)
 
 
 def flatten_live_odds_with_file(polls: DataFrame) -> DataFrame:
     """:func:`flatten_live_odds` that also keeps each row's ``file_name``."""
     keep = ["file_name"] + _GAME_COLS + _SNAPSHOT_COLS
-    df = polls.select(*keep, parse_literal("bookmakers", BOOKMAKERS).alias("bookmakers"))
+    df = with_parsed_literal(polls.select(*keep, F.col("bookmakers").alias("_text")), "_text",
+                             "bookmakers", BOOKMAKERS).drop("_text")
     return _explode_books(df, keep)
 
 
@@ -89,7 +92,7 @@ _FILE_COLS = ["file_name", "timestamp", "previous_timestamp", "next_timestamp"]
 
 def parse_snapshot_games(days: DataFrame) -> DataFrame:
     """Daily snapshot files with ``games`` = the parsed ``data`` list (null when unparseable)."""
-    return days.withColumn("games", parse_literal("data", GAMES))
+    return with_parsed_literal(days, "data", "games", GAMES)
 
 
 def flatten_historical_odds(days: DataFrame) -> DataFrame:
@@ -100,8 +103,11 @@ def flatten_historical_odds(days: DataFrame) -> DataFrame:
     keeps the file's name, cursor and snapshot columns as text.
     """
     parsed = days if "games" in days.columns else parse_snapshot_games(days)
+    # explode_outer plus a filter after it: a plain explode would let Catalyst
+    # infer a size filter that copies the whole parse below the generator.
     games = parsed.select(
-        *_FILE_COLS, *_SNAPSHOT_COLS, F.explode("games").alias("g"))
+        *_FILE_COLS, *_SNAPSHOT_COLS, F.explode_outer("games").alias("g")
+    ).filter(F.col("g").isNotNull())
     per_game = games.select(
         *_FILE_COLS,
         *[F.col(f"g.{c}").alias(c) for c in _GAME_COLS],
@@ -117,7 +123,8 @@ def flatten_stage_counts(days: DataFrame) -> DataFrame:
     One row: files, games, books, markets, outcomes. Computed per file with
     higher-order functions and summed, so nothing is exploded.
     """
-    games = F.coalesce(parse_literal("data", GAMES), F.array().cast(GAMES))
+    days = parse_snapshot_games(days.select("data"))
+    games = F.coalesce(F.col("games"), F.array().cast(GAMES))
 
     def at_least_one(n):
         return F.greatest(F.coalesce(n, F.lit(0)), F.lit(1)).cast("long")
