@@ -276,6 +276,29 @@ def matchup_features(spark, base):
     return model_table(spark, base)
 
 
+def matchup_features_lenient(spark, base):
+    """The exported one-row-per-game table with lenient prior features (post-game columns kept)."""
+    logs = game_logs_from_export(spark, base).drop("line_no")
+    if logs.filter("home").isEmpty() or logs.filter("NOT home").isEmpty():
+        raise ValueError("game logs need both home and away rows")
+    return feat.matchup_features_lenient(logs)
+
+
+def refresh_recent_game_logs(spark, base, as_of=None, days_back: int = 2):
+    """Insert new (game_id, team) keys of recent stored pages into a game_logs table already
+    loaded from the CSV export; ``as_of`` defaults to the newest page fetch date."""
+    pages = _t(spark, base, "log_pages")
+    if as_of is None:
+        as_of = pages.agg(F.max(F.to_date("fetched_at"))).first()[0]
+    target = f"{work_dir(spark, 'refresh')}/game_logs"
+    before, _ = store.insert_game_logs_if_absent(game_logs_from_export(spark, base), target)
+    inserted = loads.refresh_recent_game_logs(pages, target, as_of, days_back)
+    total = store.read_game_logs(spark, target).count()
+    return spark.createDataFrame([(str(as_of), days_back, before, inserted, total)],
+                                 "as_of string, days_back int, loaded bigint, inserted bigint, "
+                                 "total bigint")
+
+
 def eval_results_store(spark, base, store_path: str | None = None):
     cfg = mdl.FoldConfig()
     results = walk_forward_baselines(spark, base)
