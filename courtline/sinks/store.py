@@ -143,10 +143,17 @@ def promote_staged_odds(staging: DataFrame, parents: DataFrame, target_path: str
     """
     spark = staging.sparkSession
     s = staging
+    # Staging is partitioned by Pacific snapshot day: bound the day too, so a
+    # window reads only its own partitions (one day of slack on each side).
+    has_day = "snapshot_day" in staging.columns
     if start is not None:
         s = s.filter(F.col("snapshot_time_pacific") >= F.lit(start).cast("timestamp"))
+        if has_day:
+            s = s.filter(F.col("snapshot_day") >= F.date_sub(F.to_date(F.lit(start).cast("timestamp")), 1))
     if end is not None:
         s = s.filter(F.col("snapshot_time_pacific") < F.lit(end).cast("timestamp"))
+        if has_day:
+            s = s.filter(F.col("snapshot_day") <= F.date_add(F.to_date(F.lit(end).cast("timestamp")), 1))
     keys = parents.select(*GAME_LOG_KEY).distinct()
     eligible = cut_lineage(s.select(*ODDS_COLUMNS).join(keys, GAME_LOG_KEY, "left_semi"))
     n_eligible = eligible.count()
