@@ -47,3 +47,10 @@ def test_job_matches_sql(spark, sf001, name):
     got = rows_of_spark(JOBS[name](spark, sf001))
     want = rows_of_sql(duck(sf001), oracle_queries()[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    got = rows_of_spark(JOBS[name](spark, odd_dir))
+    want = rows_of_sql(duck(odd_dir), oracle_queries()[name])
+    assert got == want, diff(got, want)
