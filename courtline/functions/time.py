@@ -61,3 +61,30 @@ def seasons_in_range(d0, d1) -> Column:
     d0, d1 = _col(d0), _col(d1)
     return F.when(d0 <= d1, F.sequence(season_end_year(d0), season_end_year(d1))).otherwise(
         F.array().cast("array<int>"))
+
+
+def offset_text(ts, zone: str) -> Column:
+    """UTC offset of ``zone`` at instant ``ts`` as ``+HH:MM`` / ``-HH:MM``."""
+    secs = F.unix_seconds(local_wall_time(ts, zone)) - F.unix_seconds(_col(ts))
+    mins = F.abs(secs) / 60
+    return F.concat(F.when(secs < 0, F.lit("-")).otherwise(F.lit("+")),
+                    F.lpad((F.floor(mins / 60)).cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad((mins % 60).cast("int").cast("string"), 2, "0"))
+
+
+def snapshot_calendar(days, hhmm: str = "0900", zone: str = PACIFIC):
+    """One snapshot per row of ``days`` (a DataFrame with a ``day`` date column).
+
+    Adds ``snapshot_utc`` (the local ``hhmm`` wall time in ``zone`` as an
+    instant), ``snapshot_local_iso`` (ISO text with the zone's offset that day)
+    and ``hhmm``.
+    """
+    hh, mm = int(hhmm[:2]), int(hhmm[2:])
+    local = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"),
+                                 F.lit(hh), F.lit(mm), F.lit(0)).cast("timestamp")
+    utc = F.to_utc_timestamp(local, zone)
+    return days.select(
+        "*", utc.alias("snapshot_utc"),
+        F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), offset_text(utc, zone))
+        .alias("snapshot_local_iso"),
+        F.lit(hhmm).alias("hhmm"))

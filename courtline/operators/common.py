@@ -39,3 +39,13 @@ def require_rows(df: DataFrame, message: str) -> None:
 def finite(c: Column) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def preview_rows(df: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows by ``keys`` (a report preview; the limit is the point)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
+
+
+def repeatable_sample(df: DataFrame, keys: Sequence[str], n: int = 20, seed: int = 42) -> DataFrame:
+    """``n`` rows chosen by a hash of ``keys``: the same rows on every run and partitioning."""
+    return df.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(n)

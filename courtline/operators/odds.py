@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import (
-    NEW_YORK, PACIFIC, local_date, local_day_start, parse_instant, snapshot_file_parts, strip_ws,
-    with_parsed_literal,
+    NEW_YORK, PACIFIC, local_date, local_day_start, parse_instant, snapshot_calendar,
+    snapshot_file_parts, strip_ws, with_parsed_literal,
 )
 from courtline.operators.common import first_per_key, small_side
 from courtline.schemas import BOOKMAKERS, GAMES, ODDS_COLUMNS, ODDS_KEY
@@ -341,12 +341,10 @@ def missing_snapshot_days(file_names: DataFrame, since, until, slot: str = "0900
                 .select("prefix", F.explode(F.when(lo <= hi, F.sequence(lo, hi))
                                             .otherwise(F.array().cast("array<date>"))).alias("day")))
     landed = files.filter(F.col("hhmm") == slot).select("prefix", "day").distinct()
-    hh, mm = int(slot[:2]), int(slot[2:])
-    local = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"),
-                                 F.lit(hh), F.lit(mm), F.lit(0)).cast("timestamp")
-    return (calendar.join(landed, ["prefix", "day"], "left_anti")
-            .select("prefix", "day", F.to_utc_timestamp(local, zone).alias("expected_utc"),
-                    F.lit(slot).alias("expected_label")))
+    missing = calendar.join(landed, ["prefix", "day"], "left_anti")
+    return snapshot_calendar(missing, slot, zone).select(
+        "prefix", "day", F.col("snapshot_utc").alias("expected_utc"),
+        F.col("hhmm").alias("expected_label"))
 
 
 def snapshots_per_pacific_day(polls: DataFrame, zone: str = PACIFIC) -> DataFrame:
