@@ -10,13 +10,14 @@ from the checkpoint without re-reading committed files.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from courtline.functions import PACIFIC, local_date
+from courtline.functions import PACIFIC, local_date, parse_instant
 from courtline.operators.audit import AUDIT_COLUMNS, audit_batches
 from courtline.operators.odds import flatten_live_odds_with_file, prepare_odds
 from courtline.schemas import ODDS, ODDS_COLUMNS
@@ -45,6 +46,9 @@ class LiveStore:
     game_logs: str
     audit: str
     checkpoint: str
+    #: Each micro-batch retries staged quotes this many Pacific days older than its own
+    #: snapshots; older ones wait for an explicit :func:`promote_pending` after a game-log load.
+    lookback_days: int = 7
 
 
 def read_stream_staging(spark: SparkSession, store: LiveStore) -> DataFrame:
@@ -77,14 +81,24 @@ def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: Live
     })
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "snapshot_day").parquet(store.staging))
-    promote_pending(spark, store)
+    first_day = polls.agg(F.min(local_date(parse_instant("snapshot_time_utc"), PACIFIC))).first()[0]
+    if first_day is not None:
+        since = first_day - dt.timedelta(days=store.lookback_days)
+        promote_pending(spark, store, min_day=since)
     (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.audit))
 
 
-def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None) -> tuple[int, int]:
-    """Promote staged quotes whose game log exists (e.g. after game logs were loaded)."""
-    return promote_staged_odds(read_stream_staging(spark, store),
+def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None,
+                    min_day: dt.date | None = None) -> tuple[int, int]:
+    """Promote staged quotes whose game log exists (e.g. after game logs were loaded).
+
+    ``min_day`` limits the retry to staging partitions of that Pacific day or later.
+    """
+    staging = read_or_empty(spark, store.staging, STREAM_STAGING)
+    if min_day is not None:
+        staging = staging.filter(F.col("snapshot_day") >= F.lit(min_day))
+    return promote_staged_odds(staging.select(*ODDS_COLUMNS, "snapshot_day"),
                                read_game_logs(spark, store.game_logs), store.odds, start, end)
 
 
