@@ -14,9 +14,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Characters removed at both ends of text: space, tab, line feed, vertical tab, form feed,
+#: carriage return (the ASCII white space set).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends; null stays null."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def to_int16(c) -> Column:

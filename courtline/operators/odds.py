@@ -220,7 +220,18 @@ def prepare_odds_split(flat: DataFrame, teams: DataFrame, keep: tuple[str, ...]
               .when(F.col("_ac").isNull(), "unmapped_away")
               .when(game_id.isNull(), "no_game_id"))
     t = t.withColumn("_reject", reason)
-    kept = t.filter(F.col("_reject").isNull()).select(
+    kept = _keyed_columns(t.filter(F.col("_reject").isNull()), keep)
+    rejects = t.filter(F.col("_reject").isNotNull()).drop("_home", "_away", "_name", "_hc", "_ac") \
+        .withColumnRenamed("_reject", "reject_reason")
+    return kept, rejects
+
+
+def _keyed_columns(t: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The 13 odds columns from trimmed names (_home, _away) and their codes (_hc, _ac)."""
+    commence = parse_instant("commence_time")
+    game_id = F.concat(F.date_format(local_date(commence, NEW_YORK), "yyyy-MM-dd"),
+                       F.lit("-"), F.col("_hc"), F.lit("-"), F.col("_ac"))
+    return t.select(
         parse_instant(_maybe(t, "timestamp")).alias("timestamp"),
         parse_instant("snapshot_time_pacific").alias("snapshot_time_pacific"),
         parse_instant("snapshot_time_utc").alias("snapshot_time_utc"),
@@ -236,14 +247,24 @@ def prepare_odds_split(flat: DataFrame, teams: DataFrame, keep: tuple[str, ...]
         game_id.alias("game_id"),
         *keep,
     )
-    rejects = t.filter(F.col("_reject").isNotNull()).drop("_home", "_away", "_name", "_hc", "_ac") \
-        .withColumnRenamed("_reject", "reject_reason")
-    return kept, rejects
 
 
 def prepare_odds(flat: DataFrame, teams: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Keyed home-side quotes (13 columns, then any ``keep`` columns); see :func:`prepare_odds_split`."""
-    return prepare_odds_split(flat, teams, keep)[0]
+    """Keyed home-side quotes (13 columns, then any ``keep`` columns).
+
+    Same rows as the kept part of :func:`prepare_odds_split`, planned for the
+    common case: the home-side test runs first, so only home-side quotes reach
+    the (broadcast) name lookups and the time parsing.
+    """
+    codes = team_codes(teams)
+    t = flat.select("*", strip_ws("home_team").alias("_home"), strip_ws("away_team").alias("_away"),
+                    strip_ws("name").alias("_name"))
+    t = t.filter(F.col("_name") == F.col("_home"))
+    t = (t.join(codes.select(F.col("full_name").alias("_home"), F.col("code").alias("_hc")),
+                "_home", "inner")
+          .join(codes.select(F.col("full_name").alias("_away"), F.col("code").alias("_ac")),
+                "_away", "inner"))
+    return _keyed_columns(t, keep).filter(F.col("game_id").isNotNull())
 
 
 def outcome_key(flat: DataFrame) -> DataFrame:
