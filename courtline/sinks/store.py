@@ -54,6 +54,21 @@ def _game_season(game_id_col: str = "game_id"):
     return season_end_year(F.to_date(F.substring(F.col(game_id_col), 1, 10)))
 
 
+def _seasons_of(batch: DataFrame, season: F.Column) -> list:
+    """Distinct seasons a batch touches (a handful of values, collected to prune partitions)."""
+    return [r[0] for r in batch.select(season.alias("s")).distinct().collect()]
+
+
+def stored_keys(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                seasons: list | None = None) -> DataFrame:
+    """Key columns of a season-partitioned table, read only from ``seasons`` when given."""
+    table = read_or_empty(spark, path, schema)
+    if seasons is not None:
+        table = table.filter(F.col("season").isin([s for s in seasons if s is not None])
+                             | (F.col("season").isNull() if None in seasons else F.lit(False)))
+    return table.select(*keys)
+
+
 # --------------------------------------------------------------------------- game_logs
 
 
@@ -70,7 +85,9 @@ def insert_game_logs_if_absent(batch: DataFrame, target_path: str) -> tuple[int,
     spark = batch.sparkSession
     order = "line_no" if "line_no" in batch.columns else "date"
     batch = first_per_key(batch, GAME_LOG_KEY, [F.col(order).asc_nulls_last()])
-    existing = read_or_empty(spark, target_path, GAME_LOGS_STORED).select(*GAME_LOG_KEY)
+    batch = cut_lineage(batch)
+    existing = stored_keys(spark, target_path, GAME_LOGS_STORED, GAME_LOG_KEY,
+                           _seasons_of(batch, season_end_year("date")))
     new = batch.join(existing, GAME_LOG_KEY, "left_anti").select(
         *GAME_LOG_COLUMNS, season_end_year("date").alias("season"))
     new, obs = _count_while_writing(new, "game_logs_inserted")
@@ -102,7 +119,8 @@ def append_odds_strict(batch: DataFrame, parents: DataFrame, target_path: str) -
     dups = batch.groupBy(*ODDS_KEY).count().filter(F.col("count") > 1)
     if not dups.isEmpty():
         raise KeyViolation("odds batch repeats a (game_id, bookmaker_key, snapshot_time_pacific) key")
-    existing = read_or_empty(spark, target_path, ODDS_STORED).select(*ODDS_KEY)
+    existing = stored_keys(spark, target_path, ODDS_STORED, ODDS_KEY,
+                           _seasons_of(batch, _game_season()))
     if not batch.join(existing, ODDS_KEY, "left_semi").isEmpty():
         raise KeyViolation("odds batch holds keys that are already stored")
     keys = parents.select(*GAME_LOG_KEY).distinct()
@@ -157,7 +175,8 @@ def promote_staged_odds(staging: DataFrame, parents: DataFrame, target_path: str
     keys = parents.select(*GAME_LOG_KEY).distinct()
     eligible = cut_lineage(s.select(*ODDS_COLUMNS).join(keys, GAME_LOG_KEY, "left_semi"))
     n_eligible = eligible.count()
-    existing = read_or_empty(spark, target_path, ODDS_STORED).select(*ODDS_KEY)
+    existing = stored_keys(spark, target_path, ODDS_STORED, ODDS_KEY,
+                           _seasons_of(eligible, _game_season()))
     new = first_quote_per_key(eligible).join(existing, ODDS_KEY, "left_anti")
     out, obs = _count_while_writing(new.withColumn("season", _game_season()), "promoted")
     out.write.mode("append").partitionBy("season").parquet(target_path)

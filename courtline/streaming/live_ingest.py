@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from courtline.functions import PACIFIC, local_date, parse_instant
+from courtline.functions import NEW_YORK, PACIFIC, local_date, parse_instant, season_end_year
 from courtline.operators.audit import AUDIT_COLUMNS, audit_batches
 from courtline.operators.odds import flatten_live_odds_with_file, prepare_odds
-from courtline.schemas import ODDS, ODDS_COLUMNS
+from courtline.schemas import ODDS, ODDS_COLUMNS, ODDS_KEY
 from courtline.session import cut_lineage
 from courtline.sinks.store import (
-    promote_staged_odds, read_game_logs, read_odds, read_or_empty,
+    ODDS_STORED, promote_staged_odds, read_game_logs, read_or_empty, stored_keys,
 )
 
 #: Columns of a landed live poll (all text).
@@ -70,8 +70,10 @@ def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: Live
     spark = polls.sparkSession
     polls = cut_lineage(polls.select(*POLL_COLUMNS))
     parents = read_game_logs(spark, store.game_logs)
-    stored_before = read_odds(spark, store.odds).select("game_id", "bookmaker_key",
-                                                        "snapshot_time_pacific")
+    # Only the seasons this batch's games fall in can hold colliding keys.
+    seasons = [r[0] for r in polls.select(season_end_year(
+        local_date(parse_instant("commence_time"), NEW_YORK)).alias("s")).distinct().collect()]
+    stored_before = stored_keys(spark, store.odds, ODDS_STORED, ODDS_KEY, seasons)
     audit = cut_lineage(audit_batches(polls, teams, parents, stored_before)
                         .withColumn("batch_id", F.lit(batch_id).cast("long")))
     prepared = prepare_odds(flatten_live_odds_with_file(polls), teams)
