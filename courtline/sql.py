@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the jobs whose result SQL can state, keyed by job name.
+"""DuckDB statements that state the result of the jobs where SQL can, keyed by job name.
 
 The statements read the source tables registered as views under their table
 names; tests compare each job with its statement.

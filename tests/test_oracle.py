@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB over the same tables (sf0.01)."""
+"""Each job with a DuckDB statement gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
