@@ -50,9 +50,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. When it is unset (local
-    runs and tests) a fresh private folder is created and registered as the
-    context's checkpoint directory.
+    On a cluster this must be set to shared storage, and a missing setting is an
+    error. Only a local-mode session (tests, a laptop) without the setting gets
+    a fresh private folder, registered as the context's checkpoint directory.
     """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
@@ -60,6 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return jdir.get()
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder: jobs write tables and "
+                             "checkpoints there")
         root = tempfile.mkdtemp(prefix="courtline-ckpt-")
     sc.setCheckpointDir(root)
     return sc._jsc.sc().getCheckpointDir().get()

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from courtline.functions import NEW_YORK, PACIFIC, local_date, parse_instant, season_end_year
-from courtline.operators.audit import AUDIT_COLUMNS, audit_batches
-from courtline.operators.odds import flatten_live_odds_with_file, prepare_odds
+from courtline.operators.audit import AUDIT_COLUMNS, audit_from_tagged, tag_quotes
 from courtline.schemas import ODDS, ODDS_COLUMNS, ODDS_KEY
 from courtline.session import cut_lineage
 from courtline.sinks.store import (
@@ -74,10 +73,11 @@ def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: Live
     seasons = [r[0] for r in polls.select(season_end_year(
         local_date(parse_instant("commence_time"), NEW_YORK)).alias("s")).distinct().collect()]
     stored_before = stored_keys(spark, store.odds, ODDS_STORED, ODDS_KEY, seasons)
-    audit = cut_lineage(audit_batches(polls, teams, parents, stored_before)
+    # Parse the batch once: the tagged rows feed both the audit and staging.
+    tagged = tag_quotes(polls, teams, parents).persist()
+    audit = cut_lineage(audit_from_tagged(tagged, polls, stored_before)
                         .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    prepared = prepare_odds(flatten_live_odds_with_file(polls), teams)
-    staged = prepared.select(*ODDS_COLUMNS).withColumns({
+    staged = tagged.filter("_prepped").select(*ODDS_COLUMNS).withColumns({
         "snapshot_day": local_date("snapshot_time_pacific", PACIFIC),
         "batch_id": F.lit(batch_id).cast("long"),
     })
@@ -89,6 +89,7 @@ def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: Live
         promote_pending(spark, store, min_day=since)
     (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.audit))
+    tagged.unpersist()
 
 
 def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None,
