@@ -205,10 +205,15 @@ def write_snapshots(landed: DataFrame, store_path: str) -> None:
     slots are untouched.
     """
     parts = snapshot_file_parts("file_name")
-    one_landing = landed.distinct()
-    per_file = one_landing.groupBy("mode", "file_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = one_landing.join(per_file, ["mode", "file_name"]).select(
-        "file_name", "payload", "n_rows", "mode",
+    # One shuffle by (mode, file_name): the set of a file's distinct rows is built
+    # map-side (repeated landings collapse before the exchange), so a group never
+    # holds more than one landing of one file, and each slot is written by one task.
+    row_cols = [c for c in landed.columns if c not in ("mode", "file_name")]
+    per_file = landed.groupBy("mode", "file_name").agg(
+        F.collect_set(F.struct(*row_cols)).alias("_rows"))
+    out = per_file.select("mode", "file_name", F.size("_rows").cast("long").alias("n_rows"),
+                          F.explode("_rows").alias("_r")).select(
+        "file_name", F.col("_r.payload").alias("payload"), "n_rows", "mode",
         parts["prefix"].alias("prefix"), parts["file_date"].alias("day"),
         parts["hhmm"].alias("hhmm")).filter(F.col("prefix").isNotNull())
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
