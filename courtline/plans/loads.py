@@ -18,7 +18,7 @@ from courtline.operators.odds import (
 from courtline.schemas import GAME_LOG_COLUMNS, GAME_LOG_KEY
 from courtline.session import cut_lineage
 from courtline.sinks.store import (
-    append_odds_strict, insert_game_logs_if_absent, read_game_logs, read_odds,
+    append_odds_strict, insert_game_logs_if_absent, read_game_logs, read_odds, spread_for_write,
 )
 from courtline.sources.tables import scan_game_logs_csv
 
@@ -153,7 +153,8 @@ def season_odds_backfill(days: DataFrame, out_path: str, rejects_path: str, star
     Returns the written rows read back; rejected files go to ``rejects_path``.
     """
     rows, rejects = season_odds_rows(days, start, end, phase)
-    rows.select(*SEASON_ODDS_COLUMNS).write.mode("overwrite").partitionBy("season", "phase") \
+    spread_for_write(rows.select(*SEASON_ODDS_COLUMNS), ["season", "phase"],
+                     ["file_name", "id"]).write.mode("overwrite").partitionBy("season", "phase") \
         .parquet(out_path)
     rejects.write.mode("overwrite").parquet(rejects_path)
     spark = days.sparkSession
