@@ -101,3 +101,18 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
                            upperBound=upper_bound, numPartitions=num_partitions,
                            properties=properties)
+
+
+def snapshot_files_in_window(spark: SparkSession, folder: str, since, until) -> DataFrame:
+    """Snapshot files directly in ``folder`` whose name's date lies in ``[since, until]``.
+
+    Lists the folder (not its subfolders) with a name filter; only file
+    metadata is read, never the contents. Columns: path, file_name, file_date,
+    hhmm.
+    """
+    from courtline.operators.odds import snapshot_file_window
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*odds_*.csv")
+               .option("recursiveFileLookup", "false").load(folder)
+               .select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name")))
+    window = snapshot_file_window(listing.select("file_name"), since, until)
+    return listing.join(window, "file_name").select("path", "file_name", "file_date", "hhmm")

@@ -62,3 +62,19 @@ def test_snapshot_calendar_across_clock_changes(spark):
     assert got["2024-03-10"]["snapshot_utc"] == dt.datetime(2024, 3, 10, 16, 0)
     assert got["2024-11-03"]["snapshot_utc"] == dt.datetime(2024, 11, 3, 17, 0)
     assert got["2024-11-03"]["hhmm"] == "0900"
+
+
+def test_snapshot_files_in_window_lists_only_matching_names(spark):
+    from courtline.sources.snapshots import snapshot_files_in_window
+    folder = tempfile.mkdtemp(prefix="landed-")
+    # Made-up landed file names; contents are irrelevant to the listing.
+    for name in ["xl1odds_2024-01-01_0900.csv", "xl1odds_2024-01-05_0900.csv",
+                 "xl1odds_2024-01-09_1230.csv", "XLodds_2024-01-05_0900.csv", "notes.txt"]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("x\n")
+    os.makedirs(os.path.join(folder, "sub"))
+    with open(os.path.join(folder, "sub", "xl1odds_2024-01-06_0900.csv"), "w") as fh:
+        fh.write("x\n")
+    got = snapshot_files_in_window(spark, folder, "2024-01-02", "2024-01-09")
+    assert sorted(r["file_name"] for r in got.collect()) == [
+        "xl1odds_2024-01-05_0900.csv", "xl1odds_2024-01-09_1230.csv"]
