@@ -99,19 +99,20 @@ def fold_metrics(predictions: DataFrame, extents: DataFrame) -> DataFrame:
 
     ``predictions`` needs model, fold, prediction and home_margin. The overall
     row spans the folds' extents, sums their counts and takes the unweighted
-    mean of the fold metrics.
+    mean of the fold metrics. Both levels come from one ``rollup`` over the
+    per-fold table, so the predictions are computed once.
     """
     e = F.col("prediction") - F.col("home_margin")
     per_fold = (predictions.groupBy("model", "fold")
                 .agg(F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
                      F.avg(e).alias("bias"))
                 .join(F.broadcast(extents), "fold"))
-    per_fold = per_fold.select(*[F.col(f.name).cast(f.dataType) for f in FOLD_RESULT.fields])
-    overall = per_fold.groupBy("model").agg(
-        F.lit("overall").alias("fold"),
+    levels = per_fold.rollup("model", "fold").agg(
         F.min("train_start").alias("train_start"), F.max("train_end").alias("train_end"),
         F.min("test_start").alias("test_start"), F.max("test_end").alias("test_end"),
         F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"),
         F.avg("mae").alias("mae"), F.avg("rmse").alias("rmse"), F.avg("bias").alias("bias"),
-    )
-    return per_fold.unionByName(overall.select(*FOLD_RESULT.fieldNames()))
+    ).filter(F.col("model").isNotNull())
+    levels = levels.withColumn(
+        "fold", F.coalesce(F.col("fold").cast("string"), F.lit("overall")))
+    return levels.select(*[F.col(f.name).cast(f.dataType) for f in FOLD_RESULT.fields])
