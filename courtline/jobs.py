@@ -181,6 +181,16 @@ def consensus_line(spark, base):
     return mkt.consensus_line(residuals(spark, base))
 
 
+def line_movement(spark, base):
+    """Opening and closing pre-tip-off home line per game and bookmaker."""
+    return mkt.line_movement(prepared_odds(spark, base))
+
+
+def cover_rates(spark, base):
+    """How often the home side beat, pushed or failed against each book's latest line."""
+    return mkt.cover_rates(residuals(spark, base))
+
+
 # --------------------------------------------------------------------------- game logs
 
 def schedule_features(spark, base):

@@ -22,6 +22,8 @@ def oracle_queries() -> dict[str, str]:
         "qualified_books": market.QUALIFIED_BOOKS_SQL,
         "book_error_by_season": market.BOOK_ERROR_BY_SEASON_SQL,
         "consensus_line": market.CONSENSUS_LINE_SQL,
+        "line_movement": market.LINE_MOVEMENT_SQL,
+        "cover_rates": market.COVER_RATES_SQL,
         "team_code_lookup": odds.TEAM_CODE_LOOKUP_SQL,
         "outcome_key": odds.OUTCOME_KEY_SQL,
         "odds_coverage": odds.ODDS_COVERAGE_SQL,

@@ -16,6 +16,8 @@ JOBS = {
     "qualified_books": jobs.qualified_books,
     "book_error_by_season": jobs.book_error_by_season,
     "consensus_line": jobs.consensus_line,
+    "line_movement": jobs.line_movement,
+    "cover_rates": jobs.cover_rates,
     "team_code_lookup": jobs.team_code_lookup,
     "outcome_key": jobs.outcome_key,
     "odds_coverage": jobs.odds_coverage,
