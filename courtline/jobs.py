@@ -197,6 +197,11 @@ def schedule_features(spark, base):
     return feat.schedule_features(game_logs_from_export(spark, base))
 
 
+def rest_advantage(spark, base):
+    """Home margin by the difference in rest days between home and away teams."""
+    return feat.rest_advantage(game_logs_from_export(spark, base))
+
+
 def game_pair_check(spark, base):
     return gl.game_pair_check(game_logs_from_export(spark, base))
 

@@ -36,6 +36,7 @@ def oracle_queries() -> dict[str, str]:
         "season_game_counts": game_logs.SEASON_GAME_COUNTS_SQL,
         "game_pair_check": game_logs.GAME_PAIR_CHECK_SQL,
         "schedule_features": features.SCHEDULE_FEATURES_SQL,
+        "rest_advantage": features.REST_ADVANTAGE_SQL,
         "odds_fk_filter": keys.ODDS_FK_FILTER_SQL,
         "odds_fk_missing_keys": keys.ODDS_FK_MISSING_KEYS_SQL,
         "key_cardinality_check": keys.KEY_CARDINALITY_CHECK_SQL,

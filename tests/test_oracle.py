@@ -30,6 +30,7 @@ JOBS = {
     "season_game_counts": jobs.season_game_counts,
     "game_pair_check": jobs.game_pair_check,
     "schedule_features": jobs.schedule_features,
+    "rest_advantage": jobs.rest_advantage,
     "odds_fk_filter": jobs.odds_fk_filter,
     "odds_fk_missing_keys": jobs.odds_fk_missing_keys,
     "key_cardinality_check": jobs.key_cardinality_check,
