@@ -67,7 +67,9 @@ def read_audit(spark: SparkSession, store: LiveStore) -> DataFrame:
 def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: LiveStore) -> None:
     """Stage, promote and audit one micro-batch of poll rows (safe to replay)."""
     spark = polls.sparkSession
-    polls = cut_lineage(polls.select(*POLL_COLUMNS))
+    # The micro-batch is read several times (tagging, ordering, seasons); keep it cached
+    # for the batch. Its source files are immutable, so a lost block is simply re-read.
+    polls = polls.select(*POLL_COLUMNS).persist()
     parents = read_game_logs(spark, store.game_logs)
     # Only the seasons this batch's games fall in can hold colliding keys.
     seasons = [r[0] for r in polls.select(season_end_year(
@@ -90,6 +92,7 @@ def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: Live
     (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.audit))
     tagged.unpersist()
+    polls.unpersist()
 
 
 def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None,
