@@ -56,6 +56,7 @@ def page_game_logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Market residuals of the exported game logs against the prepared odds."""
     return mkt.residuals_from_tables(game_logs_from_export(spark, base), prepared_odds(spark, base))
 
 
@@ -80,26 +81,32 @@ def _date_span(names: DataFrame):
 # --------------------------------------------------------------------------- odds
 
 def prepare_odds(spark, base):
+    """Flat odds exports as keyed home-side quotes (13 columns)."""
     return prepared_odds(spark, base)
 
 
 def flatten_live_odds(spark, base):
+    """Live polls flattened to one row per game, book and outcome."""
     return od.flatten_live_odds(_t(spark, base, "odds_polls"))
 
 
 def flatten_historical_odds(spark, base):
+    """Daily snapshot files flattened to one row per game, book and outcome."""
     return od.flatten_historical_odds(_t(spark, base, "odds_days"))
 
 
 def parse_bookmakers_literal(spark, base):
+    """Each live poll's bookmakers text parsed into a typed list, with parse_ok."""
     return od.parse_bookmakers(_t(spark, base, "odds_polls"))
 
 
 def team_code_lookup(spark, base):
+    """Every team name the feed uses with its code (null when unmapped)."""
     return od.team_code_lookup(_t(spark, base, "flat_odds"), _t(spark, base, "team_names"))
 
 
 def snapshot_file_window(spark, base, since=None, until=None):
+    """Snapshot file names dated in [since, until] (default: the whole span)."""
     names = _snapshot_names(spark, base)
     if since is None or until is None:
         lo, hi = _date_span(names)
@@ -108,30 +115,37 @@ def snapshot_file_window(spark, base, since=None, until=None):
 
 
 def scan_processed_odds(spark, base):
+    """The processed odds exports stacked by name with typed numbers."""
     return stack_processed_odds([_t(spark, base, "flat_odds")])
 
 
 def outcome_key(spark, base):
+    """Flat quotes with their game_id_bookmaker_name outcome key."""
     return od.outcome_key(_t(spark, base, "flat_odds"))
 
 
 def latest_quote(spark, base):
+    """The newest prepared quote per game, bookmaker and team."""
     return od.latest_quote(prepared_odds(spark, base))
 
 
 def odds_coverage(spark, base):
+    """First and last tip-off and number of Pacific fetch days of the prepared odds."""
     return od.odds_coverage(prepared_odds(spark, base))
 
 
 def quotes_after_tipoff(spark, base):
+    """Per bookmaker, prepared quotes taken at or after tip-off and their share."""
     return od.quotes_after_tipoff(prepared_odds(spark, base))
 
 
 def flatten_stage_counts(spark, base):
+    """Row counts after each flattening level of the daily snapshots."""
     return od.flatten_stage_counts(_t(spark, base, "odds_days"))
 
 
 def missing_snapshot_days(spark, base, since=None, until=None):
+    """League days without a 09:00 Pacific snapshot file (default: whole span)."""
     names = _t(spark, base, "odds_days").select("file_name")
     if since is None or until is None:
         lo, hi = _date_span(names)
@@ -140,44 +154,54 @@ def missing_snapshot_days(spark, base, since=None, until=None):
 
 
 def snapshots_per_pacific_day(spark, base):
+    """Live poll rows and files per Pacific day with the day's UTC bounds."""
     return od.snapshots_per_pacific_day(_t(spark, base, "odds_polls"))
 
 
 def column_profile(spark, base):
+    """Null count and exact distinct count of every flat odds column."""
     return prof.column_profile(_t(spark, base, "flat_odds"))
 
 
 def column_profile_approx(spark, base):
+    """Null count and estimated distinct count of every flat odds column."""
     return prof.column_profile_approx(_t(spark, base, "flat_odds"))
 
 
 # --------------------------------------------------------------------------- market
 
 def home_game_rows(spark, base):
+    """One home row per game: team, date and home margin."""
     return gl.home_game_rows(game_logs_from_export(spark, base))
 
 
 def market_residuals(spark, base):
+    """Each game's home row against every bookmaker's latest home line."""
     return residuals(spark, base)
 
 
 def bookmaker_miss_report(spark, base):
+    """Per bookmaker: count, bias, MAE and RMSE of the latest home line's miss."""
     return mkt.bookmaker_miss_report(residuals(spark, base))
 
 
 def market_benchmark(spark, base):
+    """One-row miss statistics over all game and bookmaker pairs."""
     return mkt.market_benchmark(residuals(spark, base))
 
 
 def qualified_books(spark, base, min_n: int = 500):
+    """Bookmakers with at least ``min_n`` scored games, by bias."""
     return mkt.qualified_books(mkt.bookmaker_miss_report(residuals(spark, base)), min_n)
 
 
 def book_error_by_season(spark, base):
+    """Bookmaker miss statistics per season."""
     return mkt.book_error_by_season(residuals(spark, base))
 
 
 def consensus_line(spark, base):
+    """Per game: the spread of the books' latest lines and the mean line's miss."""
     return mkt.consensus_line(residuals(spark, base))
 
 
@@ -194,6 +218,7 @@ def cover_rates(spark, base):
 # --------------------------------------------------------------------------- game logs
 
 def schedule_features(spark, base):
+    """Rest days, back-to-back flags and schedule density per team-game."""
     return feat.schedule_features(game_logs_from_export(spark, base))
 
 
@@ -203,43 +228,53 @@ def rest_advantage(spark, base):
 
 
 def game_pair_check(spark, base):
+    """Games whose home and away rows do not mirror each other."""
     return gl.game_pair_check(game_logs_from_export(spark, base))
 
 
 def season_game_counts(spark, base):
+    """Games and team-game rows per season."""
     return gl.season_game_counts(game_logs_from_export(spark, base))
 
 
 def key_cardinality_check(spark, base):
+    """Keys that repeat in the game-log export or the prepared odds."""
     return key_ops.key_cardinality_check(_t(spark, base, "log_records"), prepared_odds(spark, base))
 
 
 def odds_fk_filter(spark, base):
+    """Prepared quotes whose (game_id, team) has a game log."""
     return key_ops.odds_fk_filter(prepared_odds(spark, base), game_logs_from_export(spark, base))
 
 
 def odds_fk_missing_keys(spark, base):
+    """(game_id, team) of prepared quotes with no game log, with quote counts."""
     return key_ops.odds_fk_missing_keys(prepared_odds(spark, base),
                                         game_logs_from_export(spark, base))
 
 
 def extract_html_table(spark, base):
+    """Body rows of the advanced game-log table of every stored page."""
     return _extract_html_table(_t(spark, base, "log_pages"))
 
 
 def late_result_updates(spark, base):
+    """Team-games blank in an earlier page fetch and filled in a later one."""
     return gl.late_result_updates(_t(spark, base, "log_pages"))
 
 
 def game_log_backfill(spark, base):
+    """Game logs from all stored pages, newest fetch winning per key."""
     return page_game_logs(spark, base)
 
 
 def orphan_quote_backlog(spark, base):
+    """Per Pacific day, staged live quotes still without a game log."""
     return audit_ops.orphan_quote_backlog(staged_live_odds(spark, base), page_game_logs(spark, base))
 
 
 def ingest_audit(spark, base):
+    """Per live poll file, raw, prepared, staged, eligible and promoted counts."""
     return audit_ops.audit_batches(_t(spark, base, "odds_polls"), _t(spark, base, "team_names"),
                                    page_game_logs(spark, base))
 
@@ -247,47 +282,58 @@ def ingest_audit(spark, base):
 # --------------------------------------------------------------------------- folds and models
 
 def walk_forward_folds(spark, base):
+    """The walk-forward folds of the model table (defaults)."""
     return mdl.fixed_folds(model_table(spark, base), mdl.FoldConfig())
 
 
 def assign_folds_job(spark, base):
+    """Each game's role (train or test) in every fold it belongs to."""
     m = model_table(spark, base)
     return assign_folds(m, mdl.fixed_folds(m, mdl.FoldConfig()))
 
 
 def fold_extents_job(spark, base):
+    """First and last date and game count of each fold's train and test sets."""
     return fold_extents(assign_folds_job(spark, base))
 
 
 def fold_order_check_job(spark, base):
+    """Per fold (and overall) whether training games precede test games."""
     return fold_order_check(fold_extents_job(spark, base))
 
 
 def walk_forward_baselines(spark, base):
+    """MAE, RMSE and bias of the three baselines per fold and overall."""
     return mdl.walk_forward_baselines(model_table(spark, base))
 
 
 def ridge_walk_forward(spark, base):
+    """Per-fold ridge regression scored like the baselines."""
     return mdl.ridge_walk_forward(model_table(spark, base))
 
 
 def gbt_walk_forward(spark, base):
+    """Per-fold boosted trees with the three presets, scored like the baselines."""
     return mdl.gbt_walk_forward(model_table(spark, base))
 
 
 def walk_forward_train_eval(spark, base):
+    """Baselines, ridge and boosted trees on the same folds."""
     return mdl.walk_forward_train_eval(model_table(spark, base))
 
 
 def score_games(spark, base):
+    """Ridge predictions for the last fold's test games."""
     return mdl.score_games(model_table(spark, base))
 
 
 def model_matrix(spark, base):
+    """Label and fixed-order feature array per game of the model table."""
     return feat.model_matrix(model_table(spark, base))
 
 
 def matchup_features(spark, base):
+    """The strict model table (defaults), cached."""
     return model_table(spark, base)
 
 
@@ -315,6 +361,7 @@ def refresh_recent_game_logs(spark, base, as_of=None, days_back: int = 2):
 
 
 def eval_results_store(spark, base, store_path: str | None = None):
+    """Store this evaluation run (baselines, config, market benchmark); return the store."""
     cfg = mdl.FoldConfig()
     results = walk_forward_baselines(spark, base)
     config = {"n_splits": cfg.n_splits, "test_days": cfg.test_days,
@@ -333,6 +380,7 @@ def _paths(spark, label):
 
 
 def odds_bulk_load(spark, base, since=None, until=None):
+    """Load processed odds and the game logs they need into keyed tables; return odds."""
     table, _, _ = loads.odds_bulk_load(_t(spark, base, "flat_odds"), _t(spark, base, "log_records"),
                                        _t(spark, base, "team_names"), _paths(spark, "bulk_load"),
                                        since, until)
@@ -340,6 +388,7 @@ def odds_bulk_load(spark, base, since=None, until=None):
 
 
 def raw_snapshot_backfill(spark, base, since=None, until=None, cutoff="2026-04-06"):
+    """Backfill game logs and odds from raw daily snapshots; return odds."""
     days = _t(spark, base, "odds_days")
     if since is None or until is None:
         lo, hi = _date_span(days.select("file_name"))
@@ -351,6 +400,7 @@ def raw_snapshot_backfill(spark, base, since=None, until=None, cutoff="2026-04-0
 
 
 def season_odds_backfill(spark, base, start=None, end=None, phase="reg"):
+    """Flatten daily snapshots of a date range and write them by season and phase."""
     days = _t(spark, base, "odds_days")
     if start is None or end is None:
         lo, hi = _date_span(days.select("file_name"))
@@ -361,12 +411,14 @@ def season_odds_backfill(spark, base, start=None, end=None, phase="reg"):
 
 
 def insert_game_logs_if_absent(spark, base):
+    """Insert the exported game logs into an empty game_logs table; counts."""
     target = f"{work_dir(spark, 'game_logs')}/game_logs"
     inserted, total = store.insert_game_logs_if_absent(game_logs_from_export(spark, base), target)
     return spark.createDataFrame([(inserted, total)], "inserted bigint, total bigint")
 
 
 def append_odds_strict(spark, base):
+    """Append the parented, deduplicated prepared odds to an empty odds table."""
     target = f"{work_dir(spark, 'odds')}/odds"
     logs = game_logs_from_export(spark, base)
     batch = od.first_quote_per_key(key_ops.odds_fk_filter(prepared_odds(spark, base), logs))
@@ -375,12 +427,14 @@ def append_odds_strict(spark, base):
 
 
 def append_odds_staging(spark, base):
+    """Append the prepared live quotes to staging; the number appended."""
     target = f"{work_dir(spark, 'staging')}/odds_staging"
     n = store.append_staging(staged_live_odds(spark, base), target)
     return spark.createDataFrame([(n,)], "appended bigint")
 
 
 def promote_staged_odds(spark, base, start=None, end=None):
+    """Promote staged live quotes whose game log exists; eligible and promoted."""
     target = f"{work_dir(spark, 'promote')}/odds"
     eligible, promoted = store.promote_staged_odds(staged_live_odds(spark, base),
                                                    page_game_logs(spark, base), target, start, end)
@@ -388,6 +442,7 @@ def promote_staged_odds(spark, base, start=None, end=None):
 
 
 def write_snapshots(spark, base):
+    """Store raw snapshot files by mode, prefix, day and slot; the store read back."""
     path = f"{work_dir(spark, 'snapshots')}/store"
     days = _t(spark, base, "odds_days")
     polls = _t(spark, base, "odds_polls")
@@ -402,12 +457,14 @@ def write_snapshots(spark, base):
 
 
 def write_processed_odds(spark, base):
+    """Export flat odds by season and phase; the export read back."""
     path = f"{work_dir(spark, 'processed')}/flat_odds"
     store.write_processed_odds(stack_processed_odds([_t(spark, base, "flat_odds")]), path)
     return store.read_processed_export(spark, path)
 
 
 def write_player_json(spark, base):
+    """Export the player id list as JSON records; the records read back."""
     ids = _t(spark, base, "player_ids")
     path = f"{work_dir(spark, 'players')}/player_ids"
     store.write_json_records(ids, path)
@@ -417,13 +474,16 @@ def write_player_json(spark, base):
 # --------------------------------------------------------------------------- legacy player tables
 
 def player_id_lookup(spark, base, site="stats"):
+    """Site id of every injured player name."""
     return pl.player_id_lookup(_t(spark, base, "injury_rows"), _t(spark, base, "player_ids"), site)
 
 
 def consolidate_injuries(spark, base):
+    """Injury report rows without all-null columns."""
     return pl.consolidate_injuries([_t(spark, base, "injury_rows")])
 
 
 def clean_player_log(spark, base):
+    """Legacy player game logs, typed."""
     return pl.clean_player_log(_t(spark, base, "player_logs"))
 
