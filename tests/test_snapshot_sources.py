@@ -35,6 +35,7 @@ def test_csv_files_of_both_shapes_are_routed_by_header(spark, sf001):
 
 
 def test_payloads_live_and_historical(spark):
+    # A made-up API response: invented teams, ids and lines.
     game = {"id": "g1", "sport_key": "k", "sport_title": "K", "commence_time": "2024-01-10T01:30:00Z",
             "home_team": "Alpha Cats", "away_team": "Beta Owls",
             "bookmakers": [{"key": "bk", "title": "Bk", "last_update": "t", "markets": [
