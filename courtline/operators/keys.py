@@ -81,3 +81,16 @@ SELECT 'odds', concat_ws('|', game_id, bookmaker_key,
                          strftime(snapshot_time_pacific, '%Y-%m-%d %H:%M:%S')), count(*)
 FROM o GROUP BY 2 HAVING count(*) > 1
 """)
+
+#: DuckDB SQL: the odds table a strict load stores from empty: prepared quotes with a game
+#: log, one per (game_id, bookmaker_key, snapshot_time_pacific), first by point then price.
+KEYED_ODDS_LOAD_SQL = _keys_sql("""
+, k AS (SELECT * FROM o WHERE EXISTS (SELECT 1 FROM g WHERE g.game_id = o.game_id AND g.team = o.team))
+SELECT * EXCLUDE (rn) FROM (
+  SELECT k.*, row_number() OVER (
+    PARTITION BY game_id, bookmaker_key, snapshot_time_pacific
+    ORDER BY point ASC NULLS LAST, price ASC NULLS LAST, snapshot_time_utc ASC NULLS LAST,
+             timestamp ASC NULLS LAST, bookmaker_title ASC NULLS LAST) AS rn
+  FROM k)
+WHERE rn = 1
+""")

@@ -39,6 +39,8 @@ def oracle_queries() -> dict[str, str]:
         "rest_advantage": features.REST_ADVANTAGE_SQL,
         "odds_fk_filter": keys.ODDS_FK_FILTER_SQL,
         "odds_fk_missing_keys": keys.ODDS_FK_MISSING_KEYS_SQL,
+        "append_odds_strict": keys.KEYED_ODDS_LOAD_SQL,
+        "odds_bulk_load": keys.KEYED_ODDS_LOAD_SQL,
         "key_cardinality_check": keys.KEY_CARDINALITY_CHECK_SQL,
         "column_profile": profile.FLAT_ODDS_COLUMN_PROFILE_SQL,
         "player_id_lookup": players.PLAYER_ID_LOOKUP_SQL,
