@@ -62,3 +62,43 @@ def test_historical_flatten_and_stage_counts(spark, sf001):
     got = od.flatten_stage_counts(df).first()
     assert [got["files"], got["games"], got["books"], got["markets"], got["outcomes"]] == \
         [len(days)] + totals
+
+
+def test_season_backfill_rows_and_rejects(spark, sf001):
+    import datetime as dt
+    import re
+    import tempfile
+
+    from courtline.plans.loads import season_odds_backfill
+
+    days = pq.read_table(os.path.join(sf001, "odds_days.parquet")).to_pylist()
+    lo, hi = dt.date(2021, 1, 1), dt.date(2021, 12, 31)
+    pattern = re.compile(r"^[a-z0-9]+odds_(\d{4}-\d{2}-\d{2})_\d{4}\.csv$")
+    want_rows, want_rejects = {}, {}
+    for d in days:
+        m = pattern.match(d["file_name"])
+        if not m:
+            continue
+        try:
+            day = dt.date.fromisoformat(m.group(1))
+        except ValueError:
+            continue
+        if not lo <= day <= hi:
+            continue
+        games = _parse(d["data"])
+        if not games:
+            want_rejects[d["file_name"]] = "unparseable" if games is None else "empty"
+            continue
+        n = sum(len(_books_rows(g.get("bookmakers"))) for g in games)
+        season = day.year + (1 if day.month >= 7 else 0)
+        want_rows[(d["file_name"], day, season)] = n
+    root = tempfile.mkdtemp(prefix="season-backfill-")
+    out = season_odds_backfill(read_table(spark, sf001, "odds_days"), f"{root}/rows",
+                               f"{root}/rejects", lo, hi)
+    got = {}
+    for r in out.groupBy("file_name", "fetch_date", "season").count().collect():
+        got[(r["file_name"], r["fetch_date"], r["season"])] = r["count"]
+    assert got == want_rows
+    assert {r["phase"] for r in out.select("phase").distinct().collect()} <= {"reg"}
+    rejects = {r["file_name"]: r["reason"] for r in spark.read.parquet(f"{root}/rejects").collect()}
+    assert rejects == want_rejects
