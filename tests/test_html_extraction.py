@@ -80,3 +80,55 @@ def _check(spark, sf001):
     got_rejects = {(r["url"], r["fetched_at"]) for r in html_table_rejects(df).collect()}
     assert {(a, b.replace(tzinfo=None) if b.tzinfo else b) for a, b in got_rejects} == \
         {(a, b.replace(tzinfo=None)) for a, b in want_rejects}
+
+
+def _num(text):
+    try:
+        return float(text)
+    except (TypeError, ValueError):
+        return None
+
+
+def _int(text):
+    v = _num(text)
+    return None if v is None else int(v)
+
+
+def test_game_log_backfill_matches_plain_python(spark, sf001):
+    import datetime as dt
+
+    from courtline.operators.game_logs import game_log_backfill
+
+    pages = pq.read_table(os.path.join(sf001, "log_pages.parquet")).to_pylist()
+    best = {}
+    for p in pages:
+        parser = _Rows()
+        parser.feed(p["html"])
+        if len(parser.rows) < 2:
+            continue
+        for i, c in enumerate(parser.rows, start=1):
+            if c[0] == "Rk":
+                continue
+            venue = c[3].strip()
+            if venue not in ("", "@"):
+                continue
+            try:
+                date = dt.datetime.strptime(c[2].strip(), "%Y-%m-%d").date()
+            except ValueError:
+                continue
+            home = venue == ""
+            tm, op = _int(c[6]), _int(c[7])
+            margin = None if tm is None or op is None else (tm - op if home else op - tm)
+            team, opp = p["team"], c[4].strip()
+            gid = f"{c[2].strip()}-{team}-{opp}" if home else f"{c[2].strip()}-{opp}-{team}"
+            row = (gid[:18], team, date, home, opp[:3], tm, op, c[8].strip() == "OT", margin,
+                   _num(c[9]), _num(c[-1]))
+            rank = (-p["fetched_at"].timestamp(), p["url"], i)
+            if (gid, team) not in best or rank < best[(gid, team)][0]:
+                best[(gid, team)] = (rank, row)
+    want = sorted(v[1] for v in best.values())
+    got = sorted(
+        (r["game_id"], r["team"], r["date"], r["home"], r["opp"], r["tm_score"], r["opp_score"],
+         r["ot"], r["home_margin"], r["ortg"], r["opp_ft_per_fga"])
+        for r in game_log_backfill(read_table(spark, sf001, "log_pages")).collect())
+    assert got == want and len(got) > 0
