@@ -70,3 +70,23 @@ def test_boosted_trees_beat_the_mean_on_a_planted_signal(spark):
     assert set(gbt) == {"1", "2", "overall"}
     with pytest.raises(ValueError):
         mdl.walk_forward_baselines(m, mdl.FoldConfig())
+
+
+def test_model_kinds_and_any_estimator(spark):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    with pytest.raises(ValueError):
+        mdl.make_regressor("catboost")
+    assert mdl.make_regressor("xgboost").getMaxIter() == 1200
+    assert mdl.make_regressor("ridge", 100, 10.0).getRegParam() == pytest.approx(0.5)
+    rng = np.random.default_rng(2)
+    rows = [(f"g{d}-{k}", dt.date(2024, 1, 1) + dt.timedelta(days=d), "ALC", "BOW",
+             float(v), float(v / 10.0 + rng.normal(scale=0.01)))
+            for d in range(40) for k, v in enumerate(rng.normal(scale=10, size=4))]
+    m = spark.createDataFrame(rows, "game_id string, date date, team string, opp string, "
+                                    "home_margin double, diff_home_margin_roll10 double")
+    cfg = mdl.FoldConfig(n_splits=2, test_days=5, min_train_days=25)
+    out = mdl.estimator_walk_forward(m, lambda n, sd: DecisionTreeRegressor(
+        featuresCol="features", labelCol="home_margin", maxDepth=4), "model_tree", cfg)
+    got = {r["fold"]: r for r in out.collect()}
+    assert set(got) == {"1", "2", "overall"} and got["overall"]["model"] == "model_tree"
