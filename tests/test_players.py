@@ -37,3 +37,20 @@ def test_clean_player_log_matches_plain_python(spark, odd_dir):
             *[r[c] for c in PLAYER_LOG_NUMBERS])
            for r in clean_player_log(read_table(spark, odd_dir, "player_logs")).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_player_id_lookup_league_site_and_last_duplicate(spark):
+    from courtline.operators.players import player_id_lookup
+
+    # Made-up names and ids.
+    ids = spark.createDataFrame(
+        [(1, "Ada Quill", "quillad01", "1600001.0"), (2, "ADA QUILL ", "quillad02", "1600002.0"),
+         (3, "Bo Renn", "rennbo01", None)],
+        "row_no bigint, name string, stats_site_id string, league_site_id string")
+    injuries = spark.createDataFrame([("Quill, Ada",), ("Renn,Bo",), ("Nobody, Known",), ("Quill, Ada",)],
+                                     "player_name string")
+    league = {r["player_name"]: r for r in player_id_lookup(injuries, ids, "league").collect()}
+    assert league["Quill, Ada"]["site_id"] == "1600002" and league["Quill, Ada"]["lookup_name"] == "Ada Quill"
+    assert league["Renn,Bo"]["site_id"] is None and league["Nobody, Known"]["site_id"] is None
+    stats = {r["player_name"]: r["site_id"] for r in player_id_lookup(injuries, ids).collect()}
+    assert stats == {"Quill, Ada": "quillad02", "Renn,Bo": "rennbo01", "Nobody, Known": None}
