@@ -54,3 +54,38 @@ def test_player_id_lookup_league_site_and_last_duplicate(spark):
     assert league["Renn,Bo"]["site_id"] is None and league["Nobody, Known"]["site_id"] is None
     stats = {r["player_name"]: r["site_id"] for r in player_id_lookup(injuries, ids).collect()}
     assert stats == {"Quill, Ada": "quillad02", "Renn,Bo": "rennbo01", "Nobody, Known": None}
+
+
+def test_consolidate_injuries_trims_names_and_drops_empty_columns(spark):
+    from courtline.operators.players import consolidate_injuries
+
+    # Made-up report pages: padded headers, a column that is empty on every page.
+    a = spark.createDataFrame([("Quill, Ada", " Out", None)], "` player_name ` string, status string, notes string")
+    b = spark.createDataFrame([("Renn, Bo", "Probable", None, "x")],
+                              "player_name string, status string, notes string, extra string")
+    out = consolidate_injuries([a, b])
+    assert out.columns == ["player_name", "status", "extra"]
+    assert sorted(tuple(r) for r in out.collect()) == [("Quill, Ada", " Out", None), ("Renn, Bo", "Probable", "x")]
+
+
+def test_orphan_backlog_matches_counting(spark, sf001):
+    from collections import defaultdict
+
+    from courtline import jobs
+    from courtline.functions import PACIFIC, local_date
+    from courtline.operators.audit import orphan_quote_backlog
+
+    staged = jobs.staged_live_odds(spark, sf001)
+    parents = jobs.page_game_logs(spark, sf001)
+    keys = {(r[0], r[1]) for r in parents.select("game_id", "team").collect()}
+    rows = staged.select(local_date("snapshot_time_pacific", PACIFIC).alias("day"), "game_id", "team").collect()
+    want = defaultdict(lambda: [0, 0, set()])
+    for day, gid, team in rows:
+        w = want[day]
+        w[0] += 1
+        if (gid, team) not in keys:
+            w[1] += 1
+            w[2].add((gid, team))
+    got = {r["day"]: (r["staged"], r["orphan_rows"], r["orphan_keys"])
+           for r in orphan_quote_backlog(staged, parents).collect()}
+    assert got == {d: (v[0], v[1], len(v[2])) for d, v in want.items()}
