@@ -10,68 +10,14 @@ from courtline.operators.common import first_per_key, require_rows
 from courtline.schemas import GAME_LOG_COLUMNS, RATE_COLUMNS
 from courtline.sources.html import extract_table_rows
 
-#: Header names of the advanced game-log table and the position each has in the
-#: standard 27-column layout (used when a page has no usable header row).
-#: Positions 23-26 are the opponent four factors, always the last four cells.
-_FIELDS = [
-    ("rk", ["Rk"], 0),
-    ("game", ["Gtm", "G"], 1),
-    ("date", ["Date"], 2),
-    ("venue", [""], 3),
-    ("opp", ["Opp"], 4),
-    ("rslt", ["Rslt"], 5),
-    ("tm_score", ["Tm", "Tm.1", "PTS", "Tm_Score"], 6),
-    ("opp_score", ["Opp.1", "Opp PTS", "Opp.2", "Opp_Score"], 7),
-    ("ot", ["OT"], 8),
-    ("ortg", ["ORtg"], 9),
-    ("drtg", ["DRtg"], 10),
-    ("pace", ["Pace"], 11),
-    ("ftr", ["FTr"], 12),
-    ("three_par", ["3PAr"], 13),
-    ("ts_pct", ["TS%"], 14),
-    ("trb_pct", ["TRB%"], 15),
-    ("ast_pct", ["AST%"], 16),
-    ("stl_pct", ["STL%"], 17),
-    ("blk_pct", ["BLK%"], 18),
-    ("efg_pct", ["eFG%"], 19),
-    ("tov_pct", ["TOV%"], 20),
-    ("orb_pct", ["ORB%"], 21),
-    ("ft_per_fga", ["FT/FGA"], 22),
-]
-_OPP_FACTORS = ["opp_efg_pct", "opp_tov_pct", "opp_orb_pct", "opp_ft_per_fga"]
-
-
-def _dedupe_names(header: Column) -> Column:
-    """Suffix repeated header names ``.1``, ``.2`` in order of appearance."""
-    def rename(h, i):
-        seen = F.size(F.filter(F.slice(header, 1, i), lambda x: x == h))
-        return F.when(seen > 0, F.concat(h, F.lit("."), seen.cast("string"))).otherwise(h)
-    return F.transform(header, rename)
-
-
-def _cell(cells: Column, names: Column, candidates: list[str], position: int) -> Column:
-    """Cell whose header matches the first candidate present, else the standard position."""
-    found = F.lit(0)
-    for name in reversed(candidates):
-        p = F.array_position(names, name)
-        found = F.when(p > 0, p).otherwise(found)
-    idx = F.when(found > 0, found - 1).otherwise(F.lit(position))
-    return F.get(cells, idx.cast("int"))
-
-
-def parse_team_log_rows(rows: DataFrame, team_col: str = "team") -> DataFrame:
-    """Named fields of extracted table rows (text), header rows removed.
-
-    ``rows`` needs ``cells`` and ``header`` arrays (see ``extract_table_rows``)
-    and a team column; other columns pass through.
-    """
-    names = _dedupe_names(F.col("header"))
-    fields = {name: _cell(F.col("cells"), names, cands, pos) for name, cands, pos in _FIELDS}
-    n = F.size("cells")
-    for k, name in enumerate(_OPP_FACTORS):
-        fields[name] = F.get(F.col("cells"), (n - 4 + k).cast("int"))
-    parsed = rows.select("*", *[v.alias(f"_f_{k}") for k, v in fields.items()])
-    return parsed.filter(~F.col("_f_rk").eqNullSafe("Rk"))
+#: What the 27 cells of a row of the advanced game-log table hold, in order.
+TABLE_CELLS = ["rk", "game", "date", "venue", "opp", "rslt", "tm_score", "opp_score", "ot", *RATE_COLUMNS]
+
+
+def parse_team_log_rows(rows: DataFrame) -> DataFrame:
+    """Extracted table rows (``cells``) with each cell's text as ``_f_<name>``; header rows removed."""
+    cells = [F.get("cells", F.lit(i)).alias(f"_f_{name}") for i, name in enumerate(TABLE_CELLS)]
+    return rows.select("*", *cells).filter(~F.col("_f_rk").eqNullSafe("Rk"))
 
 
 def clean_team_log(rows: DataFrame, team_col: str = "team") -> DataFrame:
@@ -94,7 +40,7 @@ def team_log_rejects(rows: DataFrame, team_col: str = "team") -> DataFrame:
 
 
 def _classified(rows: DataFrame, team_col: str) -> DataFrame:
-    p = parse_team_log_rows(rows, team_col)
+    p = parse_team_log_rows(rows)
     venue = strip_ws(F.coalesce(F.col("_f_venue"), F.lit("")))
     home = F.when(venue == "", True).when(venue == "@", False)
     tm, opp_pts = to_int16("_f_tm_score"), to_int16("_f_opp_score")
@@ -110,7 +56,7 @@ def _classified(rows: DataFrame, team_col: str) -> DataFrame:
         "game": to_int16("_f_game"),
         "date": date,
         "home": home,
-        "opp": F.substring(opp, 1, 3),
+        "opp": opp,
         "tm_score": tm,
         "opp_score": opp_pts,
         "ot": strip_ws(F.coalesce(F.col("_f_ot"), F.lit(""))) == "OT",
@@ -118,35 +64,33 @@ def _classified(rows: DataFrame, team_col: str) -> DataFrame:
     cols.update({c: strip_ws(f"_f_{c}").try_cast("double") for c in RATE_COLUMNS})
     cols.update({
         "home_margin": margin.try_cast("smallint"),
-        "team": F.substring(team, 1, 3),
-        "game_id": F.substring(game_id, 1, 18),
+        "team": team,
+        "game_id": game_id,
     })
     reject = (F.when(home.isNull(), "unknown_venue")
               .when(date.isNull(), "bad_date"))
     passthrough = [c for c in rows.columns
-                   if c not in ("cells", "header", "n_body_rows") and c not in cols]
+                   if c not in ("cells", "header") and c not in cols]
     return p.select(*passthrough, *[cols[c].alias(c) for c in GAME_LOG_COLUMNS],
                     reject.alias("_reject"))
 
 
-def page_team_logs(pages: DataFrame, min_body_rows: int = 2) -> DataFrame:
+def page_team_logs(pages: DataFrame) -> DataFrame:
     """Cleaned team-game rows of every stored page fetch, tagged with url and fetched_at.
 
-    Pages without the wanted table, or whose table body has fewer than
-    ``min_body_rows`` rows, contribute nothing.
+    Pages without the wanted table contribute nothing.
     """
-    rows = extract_table_rows(pages).filter(F.col("n_body_rows") >= min_body_rows)
-    return clean_team_log(rows)
+    return clean_team_log(extract_table_rows(pages))
 
 
-def game_log_backfill(pages: DataFrame, min_body_rows: int = 2) -> DataFrame:
+def game_log_backfill(pages: DataFrame) -> DataFrame:
     """Game logs from all stored pages, one row per (game_id, team).
 
     When a page was fetched more than once the newest fetch wins, since a later
     fetch carries results that were blank before; ties fall back to the url and
     the row position.
     """
-    rows = page_team_logs(pages, min_body_rows)
+    rows = page_team_logs(pages)
     best = first_per_key(rows, ["game_id", "team"],
                          [F.col("fetched_at").desc_nulls_last(), F.col("url").asc_nulls_last(),
                           F.col("row_no").asc_nulls_last()])
@@ -159,7 +103,7 @@ def late_result_updates(pages: DataFrame) -> DataFrame:
     One row per (url, game_id, team): the first blank fetch, the first later
     fetch with both scores, and the scores it shows.
     """
-    rows = page_team_logs(pages, min_body_rows=1).filter(F.col("game_id").isNotNull())
+    rows = page_team_logs(pages).filter(F.col("game_id").isNotNull())
     key = ["url", "game_id", "team"]
     blank = F.col("tm_score").isNull() | F.col("opp_score").isNull()
     w = Window.partitionBy(*key)

@@ -47,15 +47,14 @@ def conform_game_log_records(records: DataFrame) -> DataFrame:
     """Typed game-log rows from exported text columns, before the date window and dedupe.
 
     Scores written ``112.0`` become 112, junk becomes null; team codes and the
-    game id are trimmed and cut to 3 and 18 characters; ``line_no`` (file
-    position) is kept so later steps can honour first-row-wins.
+    game id are trimmed; ``line_no`` (file position) is kept so later steps can honour first-row-wins.
     """
     date = F.try_to_date(strip_ws("date"), "yyyy-MM-dd")
     cols = {
         "game": to_int16("game"),
         "date": date,
         "home": strip_ws("home").try_cast("boolean"),
-        "opp": F.substring(strip_ws("opp"), 1, 3),
+        "opp": strip_ws("opp"),
         "tm_score": to_int16("tm_score"),
         "opp_score": to_int16("opp_score"),
         "ot": strip_ws("ot").try_cast("boolean"),
@@ -63,8 +62,8 @@ def conform_game_log_records(records: DataFrame) -> DataFrame:
     cols.update({c: strip_ws(c).try_cast("double") for c in RATE_COLUMNS})
     cols.update({
         "home_margin": to_int16("home_margin"),
-        "team": F.substring(strip_ws("team"), 1, 3),
-        "game_id": F.substring(strip_ws("game_id"), 1, 18),
+        "team": strip_ws("team"),
+        "game_id": strip_ws("game_id"),
     })
     return records.select(*[cols[c].alias(c) for c in GAME_LOG_COLUMNS], "line_no")
 
@@ -91,16 +90,16 @@ g AS (
     SELECT TRY_CAST(TRY_CAST(trim(game) AS DOUBLE) AS SMALLINT) AS game,
            TRY_STRPTIME(trim(date), '%Y-%m-%d')::DATE AS date,
            TRY_CAST(trim(home) AS BOOLEAN) AS home,
-           substr(trim(opp), 1, 3) AS opp,
+           trim(opp) AS opp,
            TRY_CAST(TRY_CAST(trim(tm_score) AS DOUBLE) AS SMALLINT) AS tm_score,
            TRY_CAST(TRY_CAST(trim(opp_score) AS DOUBLE) AS SMALLINT) AS opp_score,
            TRY_CAST(trim(ot) AS BOOLEAN) AS ot,
            TRY_CAST(trim(home_margin) AS DOUBLE) AS home_margin_d,
            TRY_CAST(TRY_CAST(trim(home_margin) AS DOUBLE) AS SMALLINT) AS home_margin,
-           substr(trim(team), 1, 3) AS team,
-           substr(trim(game_id), 1, 18) AS game_id,
+           trim(team) AS team,
+           trim(game_id) AS game_id,
            line_no,
-           row_number() OVER (PARTITION BY substr(trim(game_id), 1, 18), substr(trim(team), 1, 3)
+           row_number() OVER (PARTITION BY trim(game_id), trim(team)
                               ORDER BY line_no) AS rn
     FROM log_records
     WHERE TRY_STRPTIME(trim(date), '%Y-%m-%d') IS NOT NULL)

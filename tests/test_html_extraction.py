@@ -104,8 +104,6 @@ def test_game_log_backfill_matches_plain_python(spark, sf001):
     for p in pages:
         parser = _Rows()
         parser.feed(p["html"])
-        if len(parser.rows) < 2:
-            continue
         for i, c in enumerate(parser.rows, start=1):
             if c[0] == "Rk":
                 continue
@@ -121,7 +119,7 @@ def test_game_log_backfill_matches_plain_python(spark, sf001):
             margin = None if tm is None or op is None else (tm - op if home else op - tm)
             team, opp = p["team"], c[4].strip()
             gid = f"{c[2].strip()}-{team}-{opp}" if home else f"{c[2].strip()}-{opp}-{team}"
-            row = (gid[:18], team, date, home, opp[:3], tm, op, c[8].strip() == "OT", margin,
+            row = (gid, team, date, home, opp, tm, op, c[8].strip() == "OT", margin,
                    _num(c[9]), _num(c[-1]))
             rank = (-p["fetched_at"].timestamp(), p["url"], i)
             if (gid, team) not in best or rank < best[(gid, team)][0]:
