@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins, no Python UDFs)."""
 
-from courtline.functions.literal import literal_to_json, parse_literal, with_parsed_literal
+from courtline.functions.literal import parse_literal, with_parsed_literal
 from courtline.functions.text import snapshot_file_parts, strip_ws, to_int16
 from courtline.functions.time import (
     NEW_YORK, PACIFIC, local_date, local_day_end_inclusive, local_day_start, local_wall_time,
@@ -8,7 +8,7 @@ from courtline.functions.time import (
 )
 
 __all__ = [
-    "NEW_YORK", "PACIFIC", "literal_to_json", "local_date", "local_day_end_inclusive",
+    "NEW_YORK", "PACIFIC", "local_date", "local_day_end_inclusive",
     "local_day_start", "local_wall_time", "offset_text", "parse_instant", "snapshot_calendar", "parse_literal", "season_end_year",
     "seasons_in_range", "snapshot_file_parts", "strip_ws", "to_int16", "with_parsed_literal",
 ]
