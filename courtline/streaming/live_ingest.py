@@ -1,16 +1,16 @@
 """Live odds ingest as a Structured Streaming job over landed poll files.
 
 Each micro-batch flattens and prepares its polls, stages every prepared quote,
-promotes every pending staged quote whose game log now exists, and appends an
-audit row per poll file. ``foreachBatch`` may replay a batch after a failure,
-so each write replaces that batch's own partitions (``batch_id``) instead of
-appending blindly, and promotion skips keys already stored. A restart resumes
-from the checkpoint without re-reading committed files.
+writes an audit row per poll file and promotes its quotes whose game log exists.
+The others wait in staging until :func:`load_game_logs` brings their game.
+``foreachBatch`` may replay a batch after a failure: staging replaces the batch's
+own partitions (``batch_id``), its first audit stays, and promotion skips keys
+already stored. A restart resumes from the checkpoint without re-reading
+committed files.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,11 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from courtline.functions import NEW_YORK, PACIFIC, local_date, parse_instant, season_end_year
 from courtline.operators.audit import AUDIT_COLUMNS, audit_from_tagged, tag_quotes
-from courtline.schemas import ODDS, ODDS_COLUMNS, ODDS_KEY
+from courtline.schemas import GAME_LOG_KEY, ODDS, ODDS_COLUMNS, ODDS_KEY
 from courtline.session import cut_lineage
 from courtline.sinks.store import (
-    ODDS_STORED, promote_staged_odds, read_game_logs, read_or_empty, stored_keys,
+    ODDS_STORED, insert_game_logs_if_absent, promote_staged_odds, read_game_logs, read_or_empty,
+    stored_keys,
 )
 
 #: Columns of a landed live poll (all text).
@@ -45,9 +46,6 @@ class LiveStore:
     game_logs: str
     audit: str
     checkpoint: str
-    #: Each micro-batch retries staged quotes this many Pacific days older than its own
-    #: snapshots; older ones wait for an explicit :func:`promote_pending` after a game-log load.
-    lookback_days: int = 7
 
 
 def read_stream_staging(spark: SparkSession, store: LiveStore) -> DataFrame:
@@ -65,45 +63,50 @@ def read_audit(spark: SparkSession, store: LiveStore) -> DataFrame:
 
 
 def process_batch(polls: DataFrame, batch_id: int, teams: DataFrame, store: LiveStore) -> None:
-    """Stage, promote and audit one micro-batch of poll rows (safe to replay)."""
+    """Stage, audit and promote one micro-batch of poll rows (safe to replay)."""
     spark = polls.sparkSession
     # The micro-batch is read several times (tagging, ordering, seasons); keep it cached
     # for the batch. Its source files are immutable, so a lost block is simply re-read.
     polls = polls.select(*POLL_COLUMNS).persist()
     parents = read_game_logs(spark, store.game_logs)
-    # Only the seasons this batch's games fall in can hold colliding keys.
-    seasons = [r[0] for r in polls.select(season_end_year(
-        local_date(parse_instant("commence_time"), NEW_YORK)).alias("s")).distinct().collect()]
-    stored_before = stored_keys(spark, store.odds, ODDS_STORED, ODDS_KEY, seasons)
-    # Parse the batch once: the tagged rows feed both the audit and staging.
+    # Parse the batch once: the tagged rows feed the audit, staging and promotion.
     tagged = tag_quotes(polls, teams, parents).persist()
-    audit = cut_lineage(audit_from_tagged(tagged, polls, stored_before)
-                        .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    staged = tagged.filter("_prepped").select(*ODDS_COLUMNS).withColumns({
-        "snapshot_day": local_date("snapshot_time_pacific", PACIFIC),
-        "batch_id": F.lit(batch_id).cast("long"),
-    })
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    quotes = tagged.filter("_prepped").select(*ODDS_COLUMNS)
+    (quotes.withColumns({"snapshot_day": local_date("snapshot_time_pacific", PACIFIC),
+                         "batch_id": F.lit(batch_id).cast("long")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "snapshot_day").parquet(store.staging))
-    first_day = polls.agg(F.min(local_date(parse_instant("snapshot_time_utc"), PACIFIC))).first()[0]
-    if first_day is not None:
-        since = first_day - dt.timedelta(days=store.lookback_days)
-        promote_pending(spark, store, min_day=since)
-    (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store.audit))
+    # The audit compares with the odds stored before the batch, so it comes before promotion,
+    # and a replay, which may find the batch's own quotes there, leaves it as it is.
+    if read_audit(spark, store).filter(F.col("batch_id") == batch_id).isEmpty():
+        # Only the seasons this batch's games fall in can hold colliding keys.
+        seasons = [r[0] for r in polls.select(season_end_year(
+            local_date(parse_instant("commence_time"), NEW_YORK)).alias("s")).distinct().collect()]
+        stored_before = stored_keys(spark, store.odds, ODDS_STORED, ODDS_KEY, seasons)
+        (audit_from_tagged(tagged, polls, stored_before).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch_id").parquet(store.audit))
+    promote_staged_odds(quotes, parents, store.odds)
     tagged.unpersist()
     polls.unpersist()
 
 
-def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None,
-                    min_day: dt.date | None = None) -> tuple[int, int]:
-    """Promote staged quotes whose game log exists (e.g. after game logs were loaded).
+def load_game_logs(logs: DataFrame, store: LiveStore) -> tuple[int, int]:
+    """Insert new team-games and promote the staged quotes that waited for them, however long.
 
-    ``min_day`` limits the retry to staging partitions of that Pacific day or later.
+    Returns the numbers of team-games inserted and quotes promoted. After a failure between the
+    two steps, :func:`promote_pending` promotes what the interrupted load left behind.
     """
+    spark = logs.sparkSession
+    stored = read_game_logs(spark, store.game_logs).select(*GAME_LOG_KEY)
+    new = cut_lineage(logs.join(stored, GAME_LOG_KEY, "left_anti"))
+    inserted, _ = insert_game_logs_if_absent(new, store.game_logs)
+    _, promoted = promote_staged_odds(read_stream_staging(spark, store), new, store.odds)
+    return inserted, promoted
+
+
+def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None) -> tuple[int, int]:
+    """Promote every staged quote whose game log exists and whose key is not stored yet."""
     staging = read_or_empty(spark, store.staging, STREAM_STAGING)
-    if min_day is not None:
-        staging = staging.filter(F.col("snapshot_day") >= F.lit(min_day))
     return promote_staged_odds(staging.select(*ODDS_COLUMNS, "snapshot_day"),
                                read_game_logs(spark, store.game_logs), store.odds, start, end)
 
