@@ -153,8 +153,7 @@ def season_odds_backfill(days: DataFrame, out_path: str, rejects_path: str, star
     Returns the written rows read back; rejected files go to ``rejects_path``.
     """
     rows, rejects = season_odds_rows(days, start, end, phase)
-    spread_for_write(rows.select(*SEASON_ODDS_COLUMNS), ["season", "phase"],
-                     ["file_name", "id"]).write.mode("overwrite").partitionBy("season", "phase") \
+    spread_for_write(rows.select(*SEASON_ODDS_COLUMNS), ["season", "phase"]).write.mode("overwrite").partitionBy("season", "phase") \
         .parquet(out_path)
     rejects.write.mode("overwrite").parquet(rejects_path)
     spark = days.sparkSession
@@ -162,25 +161,22 @@ def season_odds_backfill(days: DataFrame, out_path: str, rejects_path: str, star
     return spark.read.schema(schema).parquet(out_path).select(*SEASON_ODDS_COLUMNS)
 
 
-def refresh_recent_game_logs(pages: DataFrame, target_path: str, as_of, days_back: int = 2
-                             ) -> int:
+def refresh_recent_game_logs(pages: DataFrame, target_path: str, as_of=None, days_back: int = 2
+                             ) -> tuple[str | None, int]:
     """Re-read stored pages for games in ``[as_of - days_back, as_of]`` and insert new keys.
 
-    Both phases are read. Late results are picked up because only absent keys
-    are inserted. Returns the number of rows inserted.
+    ``as_of`` defaults to the newest game with a result. Games without both scores are held back:
+    a stored key is never overwritten, so a blank result would keep a later one out. Returns
+    the last day read and the number of rows inserted.
     """
     if days_back < 0:
         raise ValueError("days_back must not be negative")
-    hi = F.lit(str(as_of)).cast("date")
-    lo = F.date_sub(hi, days_back)
-    recent = game_log_backfill(pages).filter(F.col("date").between(lo, hi))
-    inserted, _ = insert_game_logs_if_absent(recent, target_path)
-    return inserted
-
-
-def bulk_load_odds_only(odds: DataFrame, paths: TablePaths) -> int:
-    """Append prepared quotes that have a stored parent, one per key (strict)."""
-    spark = odds.sparkSession
-    parents = read_game_logs(spark, paths.game_logs)
-    return append_odds_strict(first_quote_per_key(odds_fk_filter(odds, parents)), parents,
-                              paths.odds)
+    played = game_log_backfill(pages).filter("tm_score IS NOT NULL AND opp_score IS NOT NULL")
+    if as_of is None:
+        as_of = played.agg(F.max("date")).first()[0]
+    if as_of is None:
+        return None, 0
+    last = F.lit(str(as_of)).cast("date")
+    inserted, _ = insert_game_logs_if_absent(
+        played.filter(F.col("date").between(F.date_sub(last, days_back), last)), target_path)
+    return str(as_of), inserted

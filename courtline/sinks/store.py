@@ -228,8 +228,7 @@ def read_snapshots(spark: SparkSession, store_path: str) -> DataFrame:
 
 def write_processed_odds(flat: DataFrame, path: str) -> None:
     """Export flat odds as Parquet partitioned by season and phase."""
-    out = spread_for_write(flat.select(*PROCESSED_ODDS.fieldNames()), ["season", "phase"],
-                           ["id", "snapshot_time_utc"])
+    out = spread_for_write(flat.select(*PROCESSED_ODDS.fieldNames()), ["season", "phase"])
     out.write.mode("overwrite").partitionBy("season", "phase").parquet(path)
 
 
@@ -300,13 +299,9 @@ def read_eval_results(spark: SparkSession, store_path: str) -> DataFrame:
     return read_or_empty(spark, store_path, EVAL_STORED).select(*EVAL_STORED.fieldNames())
 
 
-def spread_for_write(df: DataFrame, partition_cols: list[str], key_cols: list[str],
-                     files_per_partition: int = 8) -> DataFrame:
-    """Shuffle so each output partition value is written by ``files_per_partition`` tasks.
+def spread_for_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Bring the rows of each output partition together, in as many tasks as their size needs.
 
-    Hashing the partition columns alone would put a whole season in one task;
-    not shuffling leaves every task writing a small file into every partition.
-    The bucket comes from a hash of ``key_cols``, so it is stable across runs.
+    Adaptive execution splits large partitions and joins small ones.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_cols], bucket)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
