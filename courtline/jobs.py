@@ -66,6 +66,12 @@ def model_table(spark: SparkSession, base: str) -> DataFrame:
     return m.persist()
 
 
+def evaluation_table(spark: SparkSession, base: str) -> DataFrame:
+    """The strict model table of the older seasons' export, the one long enough to evaluate on."""
+    logs = scan_game_logs_csv(_t(spark, base, "season_logs"))
+    return feat.matchup_features_strict(logs)[0].persist()
+
+
 def _snapshot_names(spark: SparkSession, base: str) -> DataFrame:
     return (_t(spark, base, "odds_days").select("file_name")
             .unionByName(_t(spark, base, "odds_polls").select("file_name")))
@@ -283,12 +289,12 @@ def ingest_audit(spark, base):
 
 def walk_forward_folds(spark, base):
     """The walk-forward folds of the model table (defaults)."""
-    return mdl.fixed_folds(model_table(spark, base), mdl.FoldConfig())
+    return mdl.fixed_folds(evaluation_table(spark, base), mdl.FoldConfig())
 
 
 def assign_folds_job(spark, base):
     """Each game's role (train or test) in every fold it belongs to."""
-    m = model_table(spark, base)
+    m = evaluation_table(spark, base)
     return assign_folds(m, mdl.fixed_folds(m, mdl.FoldConfig()))
 
 
@@ -304,27 +310,27 @@ def fold_order_check_job(spark, base):
 
 def walk_forward_baselines(spark, base):
     """MAE, RMSE and bias of the three baselines per fold and overall."""
-    return mdl.walk_forward_baselines(model_table(spark, base))
+    return mdl.walk_forward_baselines(evaluation_table(spark, base))
 
 
 def ridge_walk_forward(spark, base):
     """Per-fold ridge regression scored like the baselines."""
-    return mdl.ridge_walk_forward(model_table(spark, base))
+    return mdl.ridge_walk_forward(evaluation_table(spark, base))
 
 
 def gbt_walk_forward(spark, base):
     """Per-fold boosted trees with the three presets, scored like the baselines."""
-    return mdl.gbt_walk_forward(model_table(spark, base))
+    return mdl.gbt_walk_forward(evaluation_table(spark, base))
 
 
 def walk_forward_train_eval(spark, base):
     """Baselines, ridge and boosted trees on the same folds."""
-    return mdl.walk_forward_train_eval(model_table(spark, base))
+    return mdl.walk_forward_train_eval(evaluation_table(spark, base))
 
 
 def score_games(spark, base):
     """Ridge predictions for the last fold's test games."""
-    return mdl.score_games(model_table(spark, base))
+    return mdl.score_games(evaluation_table(spark, base))
 
 
 def model_matrix(spark, base):
@@ -347,15 +353,13 @@ def matchup_features_lenient(spark, base):
 
 def refresh_recent_game_logs(spark, base, as_of=None, days_back: int = 2):
     """Insert new (game_id, team) keys of recent stored pages into a game_logs table already
-    loaded from the CSV export; ``as_of`` defaults to the newest page fetch date."""
+    loaded from the CSV export; ``as_of`` defaults to the newest game with a result."""
     pages = _t(spark, base, "log_pages")
-    if as_of is None:
-        as_of = pages.agg(F.max(F.to_date("fetched_at"))).first()[0]
     target = f"{work_dir(spark, 'refresh')}/game_logs"
     before, _ = store.insert_game_logs_if_absent(game_logs_from_export(spark, base), target)
-    inserted = loads.refresh_recent_game_logs(pages, target, as_of, days_back)
+    as_of, inserted = loads.refresh_recent_game_logs(pages, target, as_of, days_back)
     total = store.read_game_logs(spark, target).count()
-    return spark.createDataFrame([(str(as_of), days_back, before, inserted, total)],
+    return spark.createDataFrame([(as_of, days_back, before, inserted, total)],
                                  "as_of string, days_back int, loaded bigint, inserted bigint, "
                                  "total bigint")
 
