@@ -103,7 +103,7 @@ ADVANCED_STATS = ["ts_pct", "efg_pct", "orb_pct", "drb_pct", "trb_pct", "ast_pct
 def player_season_stats(clean_logs: DataFrame) -> DataFrame:
     """Season statistics per player and team from cleaned game logs, long form by ``kind``.
 
-    ``advanced``: minutes-weighted means of the rate statistics; ``totals``:
+    ``advanced``: minutes-weighted means of the rate statistics (null without minutes); ``totals``:
     games, starts, minutes, plus-minus and game score summed.
     """
     played = clean_logs.filter("played")
@@ -111,7 +111,7 @@ def player_season_stats(clean_logs: DataFrame) -> DataFrame:
     w = F.coalesce(F.col("mp"), F.lit(0.0))
     adv = played.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("games"), F.sum("mp").alias("minutes"),
-        *[(F.sum(F.col(c) * w) / F.sum(F.when(F.col(c).isNotNull(), w))).alias(c)
+        *[F.try_divide(F.sum(F.col(c) * w), F.sum(F.when(F.col(c).isNotNull(), w))).alias(c)
           for c in ADVANCED_STATS])
     tot = played.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("games"), F.sum("gs").alias("starts"),
