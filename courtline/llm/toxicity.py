@@ -92,7 +92,7 @@ def _measure(toxic: bytes, ordinary: bytes) -> Callable[[Iterator[pd.DataFrame]]
 
 
 def _features(texts: pd.Series, toxic: bytes, ordinary: bytes) -> np.ndarray:
-    """Of each text: bytes saved by the toxic dictionary in all windows, in the best one, and size."""
+    """Of each text: bytes saved by the toxic dictionary in all windows, in the best, and on average."""
     import zstandard
     # Only matches of six bytes or more count: shorter ones are noise between the dictionaries.
     settings = zstandard.ZstdCompressionParameters(
@@ -109,7 +109,8 @@ def _features(texts: pd.Series, toxic: bytes, ordinary: bytes) -> np.ndarray:
         windows = [raw[i:i + WINDOW_BYTES] for i in range(0, len(raw), WINDOW_BYTES)]
         saved = np.array([len(length[0](w)) - len(length[1](w)) for w in windows] or [0])
         gain = np.maximum(saved, 0).sum()
-        out[row] = gain / np.sqrt(len(saved)), np.log1p(gain), max(saved.max(), 0), np.log1p(len(raw))
+        windows_read = max(1, len(windows))
+        out[row] = gain / np.sqrt(windows_read), np.log1p(gain), max(saved.max(), 0), gain / windows_read
     return out
 
 
@@ -146,4 +147,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.scores(_features(texts, model.toxic, model.ordinary)))
 
-    return docs.withColumn("score", score(F.col(text_col)))
+    # As a deterministic function it would run again for every filter on its result.
+    return docs.withColumn("score", score.asNondeterministic()(F.col(text_col)))
