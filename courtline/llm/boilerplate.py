@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.tables import stored
+from courtline.operators.common import small_side
+
 
 def _line_key(line: Column) -> Column:
     return F.unhex(F.md5(F.btrim(line)))
@@ -30,6 +33,8 @@ def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages:
     repeated = counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages")).groupBy(
         F.col("site").alias("__site")).agg(F.collect_list("line").alias("__repeated"))
     kept = F.filter(lines, lambda x: ~F.array_contains("__repeated", _line_key(x)))
+    # Broadcast while few sites have such lines: the texts then stay where they are.
+    repeated = small_side(stored(repeated, "boilerplate"), 20_000)
     cleaned = pages.join(repeated, F.col(site_col) == F.col("__site"), "left").withColumn(
         "__kept", F.when(F.col("__repeated").isNotNull(), kept))
     return cleaned.withColumns({
