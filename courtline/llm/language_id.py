@@ -12,12 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.samples import bounded_sample
-from courtline.llm.words import mapped_texts
 
 UNDETERMINED = "und"
 #: Ranges of n-gram hashes; up to so many bits, every way to split the languages has a bit.
@@ -40,10 +38,10 @@ class LanguageModel:
         return (self.trust * np.exp(-self.codes * margins[:, None, :])).sum(axis=2)
 
 
-def _ngrams(texts: pa.Array) -> Iterator[np.ndarray]:
+def _ngrams(texts: pd.Series) -> Iterator[np.ndarray]:
     """Hashed runs of three bytes of each text, lower-cased, with all but letters as spaces."""
-    lowered = pa.array([t.lower() if t else "" for t in texts.to_pylist()], pa.large_string())
-    for raw in mapped_texts(lowered, _LETTERS):
+    for text in texts:
+        raw = np.frombuffer((text or "").lower().encode().translate(_LETTERS), np.uint8)
         wide = np.concatenate(([32], raw, [32])).astype(np.int32)
         grams = (wide[:-2] * 7919 + wide[1:-1] * 271 + wide[2:]) % FEATURES
         yield grams[(wide[:-2] != 32) | (wide[1:-1] != 32)]
@@ -75,7 +73,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 4000, id_co
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, grams in zip(batch["lang"], _ngrams(pa.array(batch["text"]))):
+            for lang, grams in zip(batch["lang"], _ngrams(batch["text"])):
                 totals.setdefault(lang, np.zeros(FEATURES, np.int64))
                 totals[lang] += np.bincount(grams, minlength=FEATURES)
         for lang, total in totals.items():
@@ -97,7 +95,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 4000, id_co
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            margins = _margins(pa.array(batch["text"]), weights)
+            margins = _margins(batch["text"], weights)
             yield pd.DataFrame({"lang": batch["lang"], "margins": list(margins)})
 
     judged = sample.select("text", "lang").mapInPandas(judge, "lang string, margins array<double>").select(
@@ -111,7 +109,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 4000, id_co
                          (weights * 3 / np.maximum(size.mean(axis=0), 1e-9)).astype(np.float32))
 
 
-def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+def _margins(texts: pd.Series, weights: np.ndarray) -> np.ndarray:
     return np.array([weights[grams].mean(axis=0) if len(grams) else np.zeros(weights.shape[1])
                      for grams in _ngrams(texts)]).reshape(-1, weights.shape[1])
 
@@ -129,13 +127,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
     def predict(texts: pd.Series) -> pd.DataFrame:
         if not model.languages:
             return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
-        losses = model.losses(_margins(pa.array(texts, pa.large_string()), model.weights))
+        losses = model.losses(_margins(texts, model.weights))
         order = np.sort(losses, axis=1)
         score = 1 - order[:, 0] / order[:, 1] if losses.shape[1] > 1 else np.ones(len(texts))
         letters = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         best = np.array(model.languages, object)[losses.argmin(axis=1)]
         return pd.DataFrame({"lang_pred": np.where(letters, best, UNDETERMINED), "score": np.where(letters, score, 0.0)})
 
-    found = docs.withColumn("__found", predict(F.col(text_col)))
+    # As a deterministic function it would run again for every filter on its result.
+    found = docs.withColumn("__found", predict.asNondeterministic()(F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score"),
                               "ambiguous": F.col("__found.score") < ambiguous_below}).drop("__found")

@@ -27,13 +27,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def mapped_texts(texts: pa.Array, byte_map: bytes) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text after ``byte_map``; a null text counts as empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    raw = data[offsets[0]:offsets[-1]].to_pybytes() if data else b""
-    mapped = np.frombuffer(raw.translate(byte_map), np.uint8)
-    for start, end in zip(offsets[:-1] - offsets[0], offsets[1:] - offsets[0]):
-        yield mapped[start:end]
+    for text in texts:
+        held = text.as_buffer()
+        yield np.frombuffer(held.to_pybytes().translate(byte_map) if held else b"", np.uint8)
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
