@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.tables import stored
+from courtline.llm.tables import in_small_batches, stored
 
 #: Separators become spaces and A-Z lower case: words are digits, letters and all non-ASCII.
 _WORDS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in bytes(range(256)).lower())
@@ -37,7 +37,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 32), F.lit(0))).first()[0]
     blocks = -(-size // block_bytes) or 1
     span = "array<struct<start: int, stop: int>>"
-    found = docs.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast(span),
+    found = in_small_batches(docs).withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast(span),
                               "items": F.array().cast("array<string>")})
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.samples import bounded_sample
+from courtline.llm.tables import in_small_batches
 
 UNDETERMINED = "und"
 #: Ranges of n-gram hashes; up to so many bits, every way to split the languages has a bit.
@@ -67,7 +68,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 4000, id_co
     Rows without a language or a text are left out. Without any other row the model knows no
     language, and every text is ``und``.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = in_small_batches(labelled).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     sample = bounded_sample(rows.where("lang is not null and text is not null"), "id", "lang", rows_per_language)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,6 +136,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
         return pd.DataFrame({"lang_pred": np.where(letters, best, UNDETERMINED), "score": np.where(letters, score, 0.0)})
 
     # As a deterministic function it would run again for every filter on its result.
-    found = docs.withColumn("__found", predict.asNondeterministic()(F.col(text_col)))
+    found = in_small_batches(docs).withColumn("__found", predict.asNondeterministic()(F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score"),
                               "ambiguous": F.col("__found.score") < ambiguous_below}).drop("__found")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.tables import list_column, stored, whole_groups
+from courtline.llm.tables import in_small_batches, list_column, stored, whole_groups
 from courtline.llm.words import SPACED_WORDS, mapped_texts, mix, shingle_set, word_hashes
 from courtline.operators.common import small_side
 
@@ -39,7 +39,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     has 0 shingles and only itself. Ids are integers; rows that repeat an id are one document.
     Other columns of ``docs`` are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(docs.mapInArrow(_signer(shingle_words),
                                     "id long, n long, key1 long, key2 long, sketch array<long>"), "sketches")
     # Equal sets are linked at once; one document stands for each set from here on.

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.tables import stored
+from courtline.llm.tables import in_small_batches, stored
 from courtline.operators.common import small_side
 
 #: How the vocabulary's byte-level tokenizer splits text before merging bytes.
@@ -37,7 +37,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int
     Repeated rows are packed as often as they occur; other columns are ignored.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    pieces = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = pieces.schema["id"].dataType.simpleString()
     pieces = stored(pieces.mapInArrow(
         _tokenizer(ranks_file, capacity, end_id),

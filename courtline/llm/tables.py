@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from courtline.session import work_dir
 
 
+#: Rows that a Python worker takes at once.
+BATCH_ROWS = 512
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
@@ -21,6 +25,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with Python workers of its session taking texts in small batches.
+
+    A batch is held several times over, by Spark and by the worker. By default it has 10,000
+    rows, however long their texts are.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str],
                  min_rows: int = 4096) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables that hold only whole groups, from batches sorted by integer ``keys``.

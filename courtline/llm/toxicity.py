@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.samples import bounded_sample
-from courtline.llm.tables import stored
+from courtline.llm.tables import in_small_batches, stored
 
 WINDOW_BYTES = 1000
 _LETTERS = bytes(b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -40,7 +40,7 @@ def fit_toxicity_model(labelled: DataFrame, rows_per_label: int = 6000, dictiona
     Rows without a text or with a label other than 0 and 1 are left out. Unless both labels occur
     there is nothing to learn, and every text scores 0.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
+    rows = in_small_batches(labelled).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
     sample = stored(bounded_sample(rows.where("text is not null and toxic in (0, 1)"), "id", "toxic", rows_per_label),
                     "labelled")
     if sample.select("toxic").distinct().count() < 2:
@@ -148,4 +148,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         return pd.Series(model.scores(_features(texts, model.toxic, model.ordinary)))
 
     # As a deterministic function it would run again for every filter on its result.
-    return docs.withColumn("score", score.asNondeterministic()(F.col(text_col)))
+    return in_small_batches(docs).withColumn("score", score.asNondeterministic()(F.col(text_col)))
