@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.tables import stored
+
 #: Usual wordings of licence notices, with the licence's SPDX name where there is one.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -40,7 +42,7 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     notices = F.when(whole, F.array_union(F.array(text_col), lines)).otherwise(lines)
     found = files.where(F.col(text_col).isNotNull() & (whole | F.col(text_col).rlike(NOTICE))).select(
         path.alias("path"), F.posexplode(notices).alias("notice", "text"))
-    own = _most_similar(found, templates or TEMPLATES, min_similarity)
+    own = stored(_most_similar(stored(found, "notices"), templates or TEMPLATES, min_similarity), "licenses")
     folders = own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)).groupBy(
         F.regexp_replace("path", r"[^/]*$", "").alias("folder")).agg(F.max("best").alias("best"))
     paths = files.select(path.alias("path")).distinct()
