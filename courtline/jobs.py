@@ -26,6 +26,7 @@ from courtline.session import read_table, work_dir
 from courtline.sinks import store
 from courtline.sources.html import extract_html_table as _extract_html_table
 from courtline.sources.tables import scan_game_logs_csv, stack_processed_odds
+from courtline.streaming.live_ingest import LiveStore, load_pages_by_day
 
 
 # --------------------------------------------------------------------------- shared inputs
@@ -274,6 +275,11 @@ def game_log_backfill(spark, base):
     return page_game_logs(spark, base)
 
 
+def log_pages_to_fetch(spark, base, since=None, until=None):
+    """Teams, seasons and phases that still lack a readable game-log page."""
+    return gl.log_pages_to_fetch(_t(spark, base, "log_pages"), _t(spark, base, "team_names"), since, until)
+
+
 def orphan_quote_backlog(spark, base):
     """Per Pacific day, staged live quotes still without a game log."""
     return audit_ops.orphan_quote_backlog(staged_live_odds(spark, base), page_game_logs(spark, base))
@@ -318,6 +324,13 @@ def ridge_walk_forward(spark, base):
     return mdl.ridge_walk_forward(evaluation_table(spark, base))
 
 
+def model_vs_market(spark, base):
+    """Season by season, ridge fitted on earlier seasons against the bookmakers' average line."""
+    newer, older = (scan_game_logs_csv(_t(spark, base, name)) for name in ("log_records", "season_logs"))
+    logs = newer.unionByName(older.join(newer.select("game_id", "team"), ["game_id", "team"], "left_anti"))
+    return mdl.model_vs_market(feat.matchup_features_strict(logs)[0], consensus_line(spark, base))
+
+
 def gbt_walk_forward(spark, base):
     """Per-fold boosted trees with the three presets, scored like the baselines."""
     return mdl.gbt_walk_forward(model_table(spark, base))
@@ -391,6 +404,23 @@ def odds_bulk_load(spark, base, since=None, until=None):
     return table
 
 
+def odds_warehouse_build(spark, base):
+    """Build the game_logs and odds tables from exports, daily snapshots, polls and pages; return odds."""
+    daily = od.prepare_odds(od.flatten_historical_odds(_t(spark, base, "odds_days")), _t(spark, base, "team_names"))
+    table, _, _ = loads.odds_warehouse_build(
+        [prepared_odds(spark, base), daily, staged_live_odds(spark, base)], _t(spark, base, "log_records"),
+        _t(spark, base, "log_pages"), _paths(spark, "warehouse"))
+    return table
+
+
+def promote_after_log_load(spark, base):
+    """Stage all live quotes, then load game-log pages day by day; what each load promoted."""
+    root = work_dir(spark, "log_loads")
+    tables = LiveStore(**{name: f"{root}/{name}" for name in ("staging", "odds", "game_logs", "audit", "checkpoint")})
+    store.append_staging(staged_live_odds(spark, base), tables.staging)
+    return load_pages_by_day(_t(spark, base, "log_pages"), tables)
+
+
 def raw_snapshot_backfill(spark, base, since=None, until=None, cutoff="2026-04-06"):
     """Backfill game logs and odds from raw daily snapshots; return odds."""
     days = _t(spark, base, "odds_days")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import season_end_year, strip_ws, to_int16
+from courtline.functions.time import seasons_in_range
 from courtline.operators.common import first_per_key, require_rows
 from courtline.schemas import GAME_LOG_COLUMNS, RATE_COLUMNS
 from courtline.sources.html import extract_table_rows
@@ -116,6 +117,26 @@ def late_result_updates(pages: DataFrame) -> DataFrame:
              F.col("_f.tm_score").alias("tm_score"), F.col("_f.opp_score").alias("opp_score"))
 
 
+def log_pages_to_fetch(pages: DataFrame, teams: DataFrame, since=None, until=None) -> DataFrame:
+    """Team, season and phase combinations without a stored page that shows at least one game.
+
+    Seasons are those that the dates ``since`` to ``until`` touch; a missing bound is that of the
+    stored pages. ``attempts`` counts the pages fetched in vain, ``last_attempt`` is the newest.
+    Teams that missed the playoffs are listed too, as no table tells which did.
+    """
+    low, high = pages.agg(F.min("season"), F.max("season")).first()
+    first = F.make_date(F.lit(low), F.lit(1), F.lit(1)) if since is None else F.lit(str(since)).cast("date")
+    last = F.make_date(F.lit(high), F.lit(6), F.lit(30)) if until is None else F.lit(str(until)).cast("date")
+    key = ["team", "season", "phase"]
+    wanted = teams.select(F.col("code").alias("team")).distinct().select(
+        "team", F.explode(seasons_in_range(first, last)).alias("season")).select(
+        "team", "season", F.explode(F.array(F.lit("reg"), F.lit("post"))).alias("phase"))
+    readable = parse_team_log_rows(extract_table_rows(pages)).select(*key).distinct()
+    tried = pages.groupBy(*key).agg(F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt"))
+    return wanted.join(readable, key, "left_anti").join(tried, key, "left").select(
+        *key, F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_attempt")
+
+
 def home_game_rows(game_logs: DataFrame) -> DataFrame:
     """One home row per game (the earliest in source order): game_id, team, date, home_margin.
 

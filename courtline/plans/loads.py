@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from courtline.operators.odds import (
     first_quote_per_key, flatten_historical_odds, odds_coverage, parse_snapshot_games,
     prepare_odds, snapshot_file_window,
 )
-from courtline.schemas import GAME_LOG_COLUMNS, GAME_LOG_KEY
+from courtline.schemas import GAME_LOG_COLUMNS, GAME_LOG_KEY, ODDS_COLUMNS, ODDS_KEY
 from courtline.session import cut_lineage
 from courtline.sinks.store import (
     append_odds_strict, insert_game_logs_if_absent, read_game_logs, read_odds, spread_for_write,
@@ -74,6 +76,31 @@ def odds_bulk_load(flat: DataFrame, log_records: DataFrame, teams: DataFrame, pa
     return read_odds(spark, paths.odds), report, missing
 
 
+def odds_warehouse_build(quotes: Sequence[DataFrame], log_records: DataFrame, pages: DataFrame,
+                         paths: TablePaths) -> tuple[DataFrame, LoadReport, DataFrame]:
+    """Bring the game_logs and odds tables up to date with every landed source.
+
+    Game logs come from the CSV export, then from pages. ``quotes`` are prepared odds, the most
+    trusted source first: of several quotes for one key its quote counts, then the lowest by
+    point, price and the other columns. Stored rows stay, so running it again adds nothing.
+    Returns the odds table, the counters and the keys of quotes that have no game log.
+    """
+    spark = log_records.sparkSession
+    report = LoadReport()
+    for logs in (scan_game_logs_csv(log_records), game_log_backfill(pages)):
+        report.game_logs_inserted += insert_game_logs_if_absent(logs, paths.game_logs)[0]
+    parents = read_game_logs(spark, paths.game_logs)
+    landed = cut_lineage(reduce(DataFrame.unionByName, [
+        q.select(*ODDS_COLUMNS, F.lit(i).alias("source")) for i, q in enumerate(quotes)]))
+    missing = odds_fk_missing_keys(landed, parents)
+    report.missing_parent_keys = missing.count()
+    order = ["source", "point", "price", *[c for c in ODDS_COLUMNS if c not in ("point", "price")]]
+    kept = first_per_key(odds_fk_filter(landed, parents), ODDS_KEY, [F.col(c).asc_nulls_last() for c in order])
+    new = kept.join(read_odds(spark, paths.odds).select(*ODDS_KEY), ODDS_KEY, "left_anti")
+    report.odds_inserted = append_odds_strict(new, parents, paths.odds)
+    return read_odds(spark, paths.odds), report, missing
+
+
 def combined_game_logs(log_records: DataFrame, pages: DataFrame, cutoff) -> DataFrame:
     """Game logs from the CSV export up to ``cutoff`` and from stored pages after it.
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtline.schemas import GAMES
+from courtline.functions.time import PACIFIC, local_wall_time, offset_text
+from courtline.operators.common import small_side
+from courtline.operators.odds import (
+    flatten_historical_odds, flatten_live_odds_with_file, prepare_odds, snapshot_file_window,
+)
+from courtline.schemas import GAMES, ODDS_COLUMNS
 
 #: Columns of a live-shape snapshot file: the seven game fields, then the snapshot times.
 LIVE_COLUMNS = ["id", "sport_key", "sport_title", "commence_time", "home_team", "away_team",
@@ -48,43 +53,62 @@ def snapshot_rows_from_payloads(payloads: DataFrame, live: bool = True) -> DataF
         F.col("p.data").alias("data"), *stamp)
 
 
-def _header_of_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(path, header line) of every CSV file under ``paths``."""
-    files = spark.read.text(list(paths), wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.substring_index(F.col("value"), "\n", 1).alias("header"))
-    return files.withColumn("header", F.regexp_replace("header", r"\r$", ""))
+def ingest_odds_payloads(payloads: DataFrame, store_path: str) -> DataFrame:
+    """Write landed API responses to the raw store at ``store_path``, one row per game; read it back.
+
+    ``payloads`` has ``file_name``, ``body`` (JSON text: a list of games when live, an object
+    around them when historical) and ``snapshot_time_utc``, the instant of the request, which
+    the rows carry as text in UTC and with the Pacific offset of that day.
+    """
+    taken = F.col("snapshot_time_utc")
+    stamped = payloads.select("file_name", "body", F.concat(
+        F.date_format(local_wall_time(taken, PACIFIC), "yyyy-MM-dd'T'HH:mm:ss"), offset_text(taken, PACIFIC)
+    ).alias("snapshot_time_pacific"), F.date_format(taken, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("snapshot_time_utc"))
+    is_list = F.ltrim("body").startswith("[")
+    live = snapshot_rows_from_payloads(stamped.filter(is_list)).withColumns(
+        {"mode": F.lit("live"), "timestamp": F.lit(None).cast("string")})
+    historical = snapshot_rows_from_payloads(stamped.filter(~is_list), live=False).withColumns(
+        {"mode": F.lit("historical"), "game": F.explode("data")}).select("*", "game.*")
+    columns = ["mode", "file_name", "timestamp", *GAMES.elementType.fieldNames(),
+               "snapshot_time_pacific", "snapshot_time_utc"]
+    rows = live.select(*columns).unionByName(historical.select(*columns))
+    rows.write.mode("append").partitionBy("mode").parquet(store_path)
+    return payloads.sparkSession.read.schema(rows.schema).parquet(store_path).select(*columns)
 
 
 def scan_snapshots(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    """Read snapshot CSVs of both shapes, routing each file by its header line.
+    """Read snapshot CSVs of both shapes, routing each file by its header row.
 
-    Spark binds CSV columns by position, so files of different layouts must not
-    be read with one schema: the header of each file decides whether it is read
-    as ``live`` or ``historical`` (other headers are returned under ``unknown``
-    as file paths). A file with a header and no rows contributes nothing. The
-    file list (metadata, one row per file) is the only thing collected.
+    All files are read with one set of nameless columns, and the rows then follow the header
+    of their file: ``live`` and ``historical`` have its columns and ``file_name``, ``unknown``
+    the paths of files with another header. Rows that a file repeats, or that lie in several
+    files of one name, count once. A file with a header and no rows contributes nothing.
     """
-    heads = _header_of_files(spark, paths).collect()
-    live_header = ",".join(LIVE_COLUMNS)
-    hist_header = ",".join(HISTORICAL_COLUMNS)
-    groups: dict[str, list[str]] = {"live": [], "historical": [], "unknown": []}
-    for row in heads:
-        key = ("live" if row["header"] == live_header else
-               "historical" if row["header"] == hist_header else "unknown")
-        groups[key].append(row["path"])
-    out: dict[str, DataFrame] = {}
-    for shape, cols in (("live", LIVE_COLUMNS), ("historical", HISTORICAL_COLUMNS)):
-        schema = StructType([StructField(c, StringType()) for c in cols])
-        if groups[shape]:
-            df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-                  .option("escape", '"').option("mode", "PERMISSIVE").csv(groups[shape]))
-            out[shape] = df.withColumn("file_name", F.col("_metadata.file_name"))
-        else:
-            out[shape] = spark.createDataFrame([], schema).withColumn(
-                "file_name", F.lit(None).cast("string"))
-    out["unknown"] = spark.createDataFrame([(p,) for p in groups["unknown"]], "path string")
-    return out
+    cells = [f"cell{i}" for i in range(len(LIVE_COLUMNS) + 1)]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in cells)).option("multiLine", True)
+            .option("escape", '"').csv(list(paths))
+            .select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name")))
+
+    def is_header(columns: list[str]) -> Column:
+        names = F.array(*map(F.lit, columns))
+        return F.array_compact(F.array(*cells)) == names
+
+    shape = F.when(is_header(LIVE_COLUMNS), "live").when(is_header(HISTORICAL_COLUMNS), "historical")
+    rows = rows.withColumn("header", shape)
+    shapes = small_side(rows.groupBy("path").agg(F.max("header").alias("shape")))
+    routed = rows.filter("header IS NULL").join(shapes, "path")
+    out = {name: routed.filter(F.col("shape") == name).select(
+        *[F.col(cell).alias(c) for cell, c in zip(cells, columns)], "file_name").distinct()
+        for name, columns in (("live", LIVE_COLUMNS), ("historical", HISTORICAL_COLUMNS))}
+    return out | {"unknown": shapes.filter("shape IS NULL").select("path")}
+
+
+def prepared_snapshot_quotes(spark: SparkSession, paths: Sequence[str], teams: DataFrame) -> DataFrame:
+    """Keyed home-side quotes of all snapshot CSVs under ``paths``, with their ``file_name``."""
+    files = scan_snapshots(spark, paths)
+    quotes = [prepare_odds(flat, teams, keep=("file_name",)) for flat in (
+        flatten_historical_odds(files["historical"]), flatten_live_odds_with_file(files["live"]))]
+    return quotes[0].unionByName(quotes[1]).select("file_name", *ODDS_COLUMNS)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
@@ -110,7 +134,6 @@ def snapshot_files_in_window(spark: SparkSession, folder: str, since, until) ->
     metadata is read, never the contents. Columns: path, file_name, file_date,
     hhmm.
     """
-    from courtline.operators.odds import snapshot_file_window
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*odds_*.csv")
                .option("recursiveFileLookup", "false").load(folder)
                .select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name")))

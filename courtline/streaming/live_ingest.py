@@ -13,17 +13,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from courtline.functions import NEW_YORK, PACIFIC, local_date, parse_instant, season_end_year
 from courtline.operators.audit import AUDIT_COLUMNS, audit_from_tagged, tag_quotes
-from courtline.schemas import GAME_LOG_KEY, ODDS, ODDS_COLUMNS, ODDS_KEY
+from courtline.operators.common import first_per_key
+from courtline.operators.game_logs import page_team_logs
+from courtline.schemas import GAME_LOG_COLUMNS, GAME_LOG_KEY, ODDS, ODDS_COLUMNS, ODDS_KEY
 from courtline.session import cut_lineage
 from courtline.sinks.store import (
-    ODDS_STORED, insert_game_logs_if_absent, promote_staged_odds, read_game_logs, read_or_empty,
-    stored_keys,
+    ODDS_STORED, insert_game_logs_if_absent, promote_staged_odds, read_game_logs, read_odds,
+    read_or_empty, stored_keys,
 )
 
 #: Columns of a landed live poll (all text).
@@ -104,6 +106,33 @@ def load_game_logs(logs: DataFrame, store: LiveStore) -> tuple[int, int]:
     return inserted, promoted
 
 
+def load_pages_by_day(pages: DataFrame, store: LiveStore) -> DataFrame:
+    """Catch up on game-log pages with the result of one :func:`load_game_logs` per UTC day of fetch.
+
+    All days are loaded in one pass: a team-game is taken from the first day that shows it, and
+    promotes the quotes that waited for it. Returns for each ``load_day`` the team-games
+    ``inserted``, the staged quotes ``promoted`` and how many quote keys were still ``waiting``.
+    """
+    spark = pages.sparkSession
+    day = F.to_date("fetched_at").alias("load_day")
+    shown = first_per_key(page_team_logs(pages).select("*", day), GAME_LOG_KEY, [
+        F.col("load_day").asc(), F.col("fetched_at").desc(), F.col("url").asc(), F.col("row_no").asc()])
+    new = cut_lineage(shown.join(read_game_logs(spark, store.game_logs).select(*GAME_LOG_KEY), GAME_LOG_KEY, "left_anti"))
+    staged = read_stream_staging(spark, store)
+    waiting = staged.select(*ODDS_KEY, "team").distinct().join(
+        read_odds(spark, store.odds).select(*ODDS_KEY), ODDS_KEY, "left_anti")
+    per_day = cut_lineage(waiting.join(new.select(*GAME_LOG_KEY, "load_day"), GAME_LOG_KEY, "left")
+                          .groupBy("load_day").agg(F.count("*").alias("promoted")))
+    insert_game_logs_if_absent(new.select(*GAME_LOG_COLUMNS), store.game_logs)
+    promote_staged_odds(staged, new, store.odds)
+    total = per_day.agg(F.coalesce(F.sum("promoted"), F.lit(0))).first()[0]
+    so_far = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
+    return (pages.select(day).distinct()
+            .join(new.groupBy("load_day").agg(F.count("*").alias("inserted")), "load_day", "left")
+            .join(per_day, "load_day", "left").na.fill(0, ["inserted", "promoted"])
+            .select("load_day", "inserted", "promoted", (F.lit(total) - F.sum("promoted").over(so_far)).alias("waiting")))
+
+
 def promote_pending(spark: SparkSession, store: LiveStore, start=None, end=None) -> tuple[int, int]:
     """Promote every staged quote whose game log exists and whose key is not stored yet."""
     staging = read_or_empty(spark, store.staging, STREAM_STAGING)
