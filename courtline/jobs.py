@@ -20,6 +20,7 @@ from courtline.operators import models as mdl
 from courtline.operators import odds as od
 from courtline.operators import players as pl
 from courtline.operators import profile as prof
+from courtline.operators.common import preview_rows, repeatable_sample
 from courtline.operators.folds import assign_folds, fold_extents, fold_order_check
 from courtline.plans import loads
 from courtline.session import read_table, work_dir
@@ -187,6 +188,11 @@ def market_residuals(spark, base):
     return residuals(spark, base)
 
 
+def residual_sample(spark, base):
+    """Twenty market residuals from all over the table, the same ones on every run, to check by eye."""
+    return repeatable_sample(residuals(spark, base), ["game_id", "bookmaker_key"])
+
+
 def bookmaker_miss_report(spark, base):
     """Per bookmaker: count, bias, MAE and RMSE of the latest home line's miss."""
     return mkt.bookmaker_miss_report(residuals(spark, base))
@@ -260,6 +266,11 @@ def odds_fk_missing_keys(spark, base):
                                         game_logs_from_export(spark, base))
 
 
+def missing_parent_preview(spark, base):
+    """The first ten (game_id, team) keys that :func:`odds_fk_missing_keys` lists, for a load report."""
+    return preview_rows(odds_fk_missing_keys(spark, base), key_ops.GAME_LOG_KEY)
+
+
 def extract_html_table(spark, base):
     """Body rows of the advanced game-log table of every stored page."""
     return _extract_html_table(_t(spark, base, "log_pages"))
