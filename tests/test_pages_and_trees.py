@@ -90,3 +90,25 @@ def test_model_kinds_and_any_estimator(spark):
         featuresCol="features", labelCol="home_margin", maxDepth=4), "model_tree", cfg)
     got = {r["fold"]: r for r in out.collect()}
     assert set(got) == {"1", "2", "overall"} and got["overall"]["model"] == "model_tree"
+
+
+def test_full_comparison_equals_each_model_on_its_own(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"g{d}-{k}", dt.date(2024, 1, 1) + dt.timedelta(days=d), "ALC", "BOW",
+             float(8 * x + rng.normal()), float(x))
+            for d in range(40) for k, x in enumerate(rng.normal(size=4))]
+    m = spark.createDataFrame(rows, "game_id string, date date, team string, opp string, "
+                                    "home_margin double, diff_home_margin_roll10 double")
+    cfg = mdl.FoldConfig(n_splits=2, test_days=5, min_train_days=25)
+    presets = [mdl.GbtPreset("short", 2, 0.3, 2, 2, 1.0, "all"), mdl.GbtPreset("long", 12, 0.3, 2, 2, 1.0, "all")]
+
+    def scores(*results):
+        return {(r.model, r.fold): (r.n_train, r.n_test, r.mae, r.rmse, r.bias) for x in results for r in x.collect()}
+
+    together = scores(mdl.walk_forward_train_eval(m, cfg, presets=presets))
+    apart = scores(mdl.walk_forward_baselines(m, cfg), mdl.ridge_walk_forward(m, cfg),
+                   *[mdl.gbt_walk_forward(m, cfg, [p]) for p in presets])
+    assert len(together) == 6 * 3 and together.keys() == apart.keys()
+    for key, values in apart.items():
+        assert together[key] == pytest.approx(values), key
+    assert together["long", "overall"][3] < together["short", "overall"][3]
