@@ -13,7 +13,7 @@ def _line_key(line: Column) -> Column:
     return F.unhex(F.md5(F.btrim(line)))
 
 
-def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 5, site_col: str = "source",
+def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, site_col: str = "source",
                            text_col: str = "text") -> DataFrame:
     """Drop the lines that more than ``max_ratio`` of a site's pages, and at least ``min_pages``, hold.
 
@@ -22,6 +22,10 @@ def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages:
     lines stay. Pages without a site keep their text, and null texts stay null but count as
     pages. A page can lose all its lines; its row stays, with an empty text.
 
+    A template line is often on only about a tenth of a site's pages, a little more on one site
+    and less on the next. The default ratio is half of that, so that such a line goes from every
+    site; lines that are frequent only because whole pages were copied usually stay below it.
+
     Lines are counted by checksums, added up before they are shuffled. A site has few lines that
     pass the ratio (its lines a page, divided by it, at most), so each page gets them as a list.
     """

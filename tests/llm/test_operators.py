@@ -104,6 +104,13 @@ def test_boilerplate_lines(spark):
     assert drop_boilerplate_lines(pages.where("false")).collect() == []
 
 
+def test_line_on_a_twelfth_of_the_pages_is_boilerplate(spark):
+    rows = [(i, "a", f"story {i}" + "\nMenu" * (i % 12 == 0) + "\nquoted" * (i % 30 == 0)) for i in range(240)]
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    lines = [line for r in drop_boilerplate_lines(pages).collect() for line in r.text.split("\n")]
+    assert (lines.count("Menu"), lines.count("quoted"), len(lines)) == (0, 8, 248)
+
+
 # --- languages and toxicity
 
 def test_held_out_languages(spark):
