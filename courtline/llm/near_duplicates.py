@@ -25,7 +25,7 @@ from courtline.operators.common import small_side
 SKETCH_SIZE, INDEXED_SIZE = 64, 32
 #: Chance that one pair at the similarity limit is missed by the lists, or by the estimate.
 MISS_CHANCE = 1e-6
-#: A comparison takes at most two blocks: of so many list members, or of so many shingles.
+#: A comparison takes at most two blocks: of about so many members, and of so many shingles.
 LIST_BLOCK, SHINGLE_BLOCK = 1024, 1 << 18
 
 
@@ -108,8 +108,10 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, shingle_
     """Links inside each family by the full shingle sets of its members."""
     members = families.select(F.col("node").alias("id"), F.col("component").alias("family")).join(
         sets.select("id", "n"), "id")
-    sizes = members.groupBy("family").agg(F.sum("n").alias("shingles"))
-    members = stored(members.join(sizes, "family").select("id", "family", "shingles"), "members")
+    # Memory grows with a block's shingles, and with the square of its members.
+    blocks = F.greatest(F.ceil(F.sum("n") / SHINGLE_BLOCK), F.ceil(F.count("*") / LIST_BLOCK))
+    sizes = members.groupBy("family").agg(blocks.alias("blocks"))
+    members = stored(members.join(sizes, "family").select("id", "family", "blocks"), "members")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,12 +120,12 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, shingle_
                 rows = [shingle_set(word_hashes(t), shingle_words).view(np.int64)
                         for t in mapped_texts(part.column("text"), SPACED_WORDS)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("family"), part.column("shingles"),
-                     pa.array(rows, pa.list_(pa.int64()))], names=["id", "family", "shingles", "shingle"])
+                    [part.column("id"), part.column("family"), part.column("blocks"),
+                     pa.array(rows, pa.list_(pa.int64()))], names=["id", "family", "blocks", "shingle"])
 
-    full = docs.join(small_side(members), "id").select("id", "family", "shingles", "text").mapInArrow(
-        full_sets, "id long, family long, shingles long, shingle array<long>")
-    cells = _in_block_pairs(full, F.ceil(F.col("shingles") / SHINGLE_BLOCK), ["family", "shingle"])
+    full = docs.join(small_side(members), "id").select("id", "family", "blocks", "text").mapInArrow(
+        full_sets, "id long, family long, blocks long, shingle array<long>")
+    cells = _in_block_pairs(full, F.col("blocks"), ["family", "shingle"])
     return cells.repartition("family", "block1", "block2").sortWithinPartitions("family", "block1", "block2").mapInArrow(
         _linker(["family", "block1", "block2"], "shingle", _jaccard_at_least, min_percent), "a long, b long")
 

@@ -73,6 +73,24 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert groups(spark, rows, shingle_words=3, min_percent=85) == brute_force(rows, 3, 85)
 
 
+def test_many_short_texts_are_compared_in_blocks(spark, monkeypatch):
+    from courtline.llm import near_duplicates
+    monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 50)
+    dealt, deal = [], near_duplicates._in_block_pairs
+
+    def watched(members, blocks, keep):
+        dealt.append((deal(members, blocks, keep), keep[0]))
+        return dealt[-1][0]
+
+    monkeypatch.setattr(near_duplicates, "_in_block_pairs", watched)
+    notice = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, f"{notice} {i}") for i in range(300)]
+    assert groups(spark, rows, shingle_words=3, min_percent=85) == {i: (29, 0) for i in range(300)}
+    cells, family = dealt[-1]
+    assert family == "family"
+    assert max(r["count"] for r in cells.groupBy("family", "block1", "block2").count().collect()) < 3 * 50
+
+
 def test_documents_table(spark):
     path = os.path.join(data_root(), "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path)
