@@ -144,6 +144,20 @@ def test_held_out_toxicity(spark):
     assert {r.score < 1e-9 for r in score_toxicity(docs, fit_toxicity_model(docs.where("toxic = 0"))).collect()} == {True}
 
 
+def test_toxic_stems_with_common_endings(spark):
+    rng = random.Random(6)
+    endings = ["schugrol", "fichtemp", "zwarschu", "empficht", "grolzwar"]
+    rows = []
+    for i in range(900):
+        words = sentence(rng, "bb", rng.randint(40, 200)).split()
+        for _ in range(5 * (i % 4 == 0)):
+            words.insert(rng.randrange(len(words)), "quarz" + rng.choice(endings))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(docs, fit_toxicity_model(docs.where("doc_id % 5 != 0"))).where("doc_id % 5 = 0").collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) > 0.95 * len(found)
+
+
 # --- shards
 
 def test_shards_are_contiguous_and_balanced(spark):
