@@ -23,12 +23,16 @@ from courtline.operators.common import small_side
 #: How the vocabulary's byte-level tokenizer splits text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: The vocabulary's one token outside the merges; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize ``docs`` and pack them into sequences of at most ``capacity`` tokens.
 
     Each document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone.
+    The text ``<|endoftext|>`` is one token, as in the vocabulary's own tokenizer.
     Only a document longer than a sequence is cut, and only its first piece can be shorter than
     one. Returns a row for each piece: the document's id, ``piece`` (from 0), ``start`` (the ids
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and
@@ -62,7 +66,8 @@ def _tokenizer(ranks_file: str, capacity: int, end_id: int) -> Callable:
         import tiktoken
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
+                                     special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
@@ -70,7 +75,7 @@ def _tokenizer(ranks_file: str, capacity: int, end_id: int) -> Callable:
                 part = batch.slice(at, 512)
                 rows, piece, start, ids = [], [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    tokens = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                    tokens = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                     cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)] \
                         if len(tokens) > capacity else [0, len(tokens)]
                     for n, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
