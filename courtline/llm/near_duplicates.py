@@ -36,15 +36,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Words are runs of non-white-space, A-Z in lower case; a text shorter than a shingle is one
     shingle. Returns one row per row of ``docs``: the id, ``n_shingles`` (distinct) and
     ``component_id``, the smallest id reachable over links. A null text or one without words
-    has 0 shingles and only itself. Ids are integers; rows that repeat an id are one document.
+    has 0 shingles and only itself. Ids are integers; rows that repeat an id are one document,
+    and a row without an id belongs to the group of an equal text that has one.
     Other columns of ``docs`` are ignored.
     """
     docs = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(docs.mapInArrow(_signer(shingle_words),
                                     "id long, n long, key1 long, key2 long, sketch array<long>"), "sketches")
-    # Equal sets are linked at once; one document stands for each set from here on.
-    sets = stored(signed.where("n > 0").groupBy("key1", "key2").agg(F.min(F.struct("id", "n", "sketch")).alias("s"))
-                  .select("key1", "key2", "s.*"), "sets")
+    # Equal sets are linked at once; one document with an id stands for each set from here on.
+    sets = stored(signed.where("n > 0 and id is not null").groupBy("key1", "key2").agg(
+        F.min(F.struct("id", "n", "sketch")).alias("s")).select("key1", "key2", "s.*"), "sets")
     likely = connected_components(_likely_links(sets, min_percent))
     groups = connected_components(_exact_links(docs, sets, likely, shingle_words, min_percent))
     named = sets.select("key1", "key2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(

@@ -91,6 +91,14 @@ def test_many_short_texts_are_compared_in_blocks(spark, monkeypatch):
     assert max(r["count"] for r in cells.groupBy("family", "block1", "block2").count().collect()) < 3 * 50
 
 
+def test_copy_without_an_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(None, " ".join(words)), (7, " ".join(words)), (3, " ".join(words)), (9, " ".join([*words, "end"])), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in near_duplicate_groups(docs).collect()))
+    assert got == [(0, 1, 0), (0, 56, 3), (3, 56, 3), (7, 56, 3), (9, 57, 3)]
+
+
 def test_documents_table(spark):
     path = os.path.join(data_root(), "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path)
