@@ -7,8 +7,6 @@ place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,14 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import in_small_batches, stored
+from courtline.llm.vocabulary import default_ranks_file, load_encoding
 from courtline.operators.common import small_side
 
-#: How the vocabulary's byte-level tokenizer splits text before merging bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-#: The vocabulary's one token outside the merges; its id follows the last rank.
-END_OF_TEXT = "<|endoftext|>"
-
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,7 +33,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int
     executors can read; by default ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``.
     Repeated rows are packed as often as they occur; other columns are ignored.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks_file = ranks_file or default_ranks_file()
     pieces = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = pieces.schema["id"].dataType.simpleString()
     pieces = stored(pieces.mapInArrow(
@@ -63,11 +56,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int
 
 def _tokenizer(ranks_file: str, capacity: int, end_id: int) -> Callable:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
-                                     special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
+        encoding = load_encoding(ranks_file)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from courtline.llm.boilerplate import drop_boilerplate_lines
 from courtline.llm.decontamination import find_benchmark_passages
+from courtline.llm.fill_in_middle import fill_in_middle, restored_text
 from courtline.llm.language_id import fit_language_model, identify_languages
 from courtline.llm.near_duplicates import near_duplicate_groups
 from courtline.llm.packing import pack_documents
 from courtline.llm.sharding import balanced_shards
+from courtline.llm.token_files import read_token_files, write_token_files
 from courtline.llm.topk_search import quantized, top_k_inner_products
 from courtline.llm.toxicity import fit_toxicity_model, score_toxicity
-from courtline.session import read_table
+from courtline.session import read_table, work_dir
 
 
 def _fold(folds: int) -> Column:
@@ -78,3 +80,17 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_toxicity_model(docs.join(labels, "doc_id").where(_fold(5) != 0))
     return score_toxicity(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_for_infilling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as checksums of the result and of the text restored from it."""
+    cut = fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def documents_from_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place and a checksum of its token ids, read back from the files written for all documents."""
+    path = work_dir(spark, "token-files")
+    write_token_files(read_table(spark, base_dir, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
