@@ -13,7 +13,7 @@ def _line_key(line: Column) -> Column:
     return F.unhex(F.md5(F.btrim(line)))
 
 
-def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, site_col: str = "source",
+def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 2, site_col: str = "source",
                            text_col: str = "text") -> DataFrame:
     """Drop the lines that more than ``max_ratio`` of a site's pages, and at least ``min_pages``, hold.
 

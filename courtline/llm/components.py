@@ -12,8 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns ``a`` and ``b``, integers).
 
     ``component`` is the smallest node reachable. Each pass hangs the neighbours of a node on
-    the smallest of them, so chains shorten by a factor a pass; nodes with many links are
-    combined before they are shuffled. Links of a node to itself are ignored.
+    the smallest of them, so chains shorten by a factor a pass. Nodes with many links are
+    combined before they are shuffled, and their smallest neighbours written first: Spark can then
+    split the join of such a node over several tasks. Links of a node to itself are ignored.
     """
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "links")
@@ -25,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _shorten(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
     links = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = stored(links.groupBy("a").agg(F.min("b").alias("low")), "lowest")
     return links.join(lowest, "a").where("b != low").select("b", "low").union(lowest).toDF("a", "b").distinct()
 
 

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Byte maps for ``bytes.translate``: separators become 0, all other bytes stay, with A-Z in
-#: lower case. Bytes of multi-byte UTF-8 characters always belong to words.
-SPACED_WORDS = bytes(0 if b in b"\t\n\v\f\r " else b for b in bytes(range(256)).lower())
+#: A byte map for ``bytes.translate``: white space becomes 0, all other bytes stay, with A-Z in
+#: lower case. NUL belongs to words, as 255, a byte that UTF-8 never uses.
+SPACED_WORDS = bytes(0 if b in b"\t\n\v\f\r " else b or 255 for b in bytes(range(256)).lower())
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -99,6 +99,11 @@ def test_copy_without_an_id(spark):
     assert got == [(0, 1, 0), (0, 56, 3), (3, 56, 3), (7, 56, 3), (9, 57, 3)]
 
 
+def test_nul_belongs_to_words(spark):
+    rows = [(1, "a\0b c d"), (2, "a b c d"), (3, "A\0B C D"), (4, "\0")]
+    assert groups(spark, rows, shingle_words=3, min_percent=85) == {1: (1, 1), 2: (2, 2), 3: (1, 1), 4: (1, 4)}
+
+
 def test_documents_table(spark):
     path = os.path.join(data_root(), "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path)
