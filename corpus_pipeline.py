@@ -31,9 +31,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, the first one stays."""
-    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(small_side(copies, 2_000_000), "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share four fifths of their five-word shingles, the first one stays.
+
+    Rows are told apart by their place in ``docs``, a stored table, so a copy goes even if it
+    repeats the id of the other one or has none.
+    """
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    copies = near_duplicate_groups(rows, id_col="__row").where("__row != component_id").select("__row")
+    return rows.join(small_side(copies, 2_000_000), "__row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
