@@ -25,6 +25,7 @@ from courtline.operators.folds import assign_folds, fold_extents, fold_order_che
 from courtline.plans import loads
 from courtline.session import read_table, work_dir
 from courtline.sinks import store
+from courtline.sources import player_stats as ps
 from courtline.sources.html import extract_html_table as _extract_html_table
 from courtline.sources.tables import scan_game_logs_csv, stack_processed_odds
 from courtline.streaming.live_ingest import LiveStore, load_pages_by_day
@@ -532,3 +533,24 @@ def clean_player_log(spark, base):
     """Legacy player game logs, typed."""
     return pl.clean_player_log(_t(spark, base, "player_logs"))
 
+
+def scan_player_stats(spark, base, start=None, stop=None, team=None):
+    """Player season statistics of all landed responses, one row per record (default: all seasons and teams)."""
+    return ps.scan_player_stats(_t(spark, base, "player_stats"), start, stop, team)
+
+
+def player_stats_rejects(spark, base):
+    """Landed statistics responses that could not be read, with the reason."""
+    return ps.player_stats_rejects(_t(spark, base, "player_stats"))
+
+
+def player_season_profiles(spark, base, start=None, stop=None, team=None):
+    """One row per player, season and team with totals, rates and playoff totals side by side.
+
+    The profiles are written by season, next to a table of the responses that could not be read.
+    """
+    root = work_dir(spark, "player_seasons")
+    player_stats_rejects(spark, base).write.parquet(f"{root}/rejects")
+    profiles = pl.player_season_profiles(scan_player_stats(spark, base, start, stop, team))
+    store.spread_for_write(profiles, ["season"]).write.partitionBy("season").parquet(f"{root}/profiles")
+    return spark.read.schema(profiles.schema).parquet(f"{root}/profiles").select(*profiles.columns)

@@ -11,12 +11,16 @@ from courtline.operators.common import first_per_key, require_rows
 from courtline.schemas import GAME_LOG_COLUMNS, RATE_COLUMNS
 from courtline.sources.html import extract_table_rows
 
-#: What the 27 cells of a row of the advanced game-log table hold, in order.
+#: Header texts of the advanced game-log table; the last four columns are the opponent's.
+TABLE_HEADER = ["Rk", "Gtm", "Date", "", "Opp", "Rslt", "Tm", "Opp", "OT", "ORtg", "DRtg", "Pace", "FTr", "3PAr", "TS%",
+                "TRB%", "AST%", "STL%", "BLK%", "eFG%", "TOV%", "ORB%", "FT/FGA", "eFG%", "TOV%", "ORB%", "FT/FGA"]
+
+#: What the cells under these headers hold, in the same order.
 TABLE_CELLS = ["rk", "game", "date", "venue", "opp", "rslt", "tm_score", "opp_score", "ot", *RATE_COLUMNS]
 
 
 def parse_team_log_rows(rows: DataFrame) -> DataFrame:
-    """Extracted table rows (``cells``) with each cell's text as ``_f_<name>``; header rows removed."""
+    """Rows with ``cells`` under :data:`TABLE_HEADER`, each cell's text as ``_f_<name>``; header rows removed."""
     cells = [F.get("cells", F.lit(i)).alias(f"_f_{name}") for i, name in enumerate(TABLE_CELLS)]
     return rows.select("*", *cells).filter(~F.col("_f_rk").eqNullSafe("Rk"))
 
@@ -79,9 +83,10 @@ def _classified(rows: DataFrame, team_col: str) -> DataFrame:
 def page_team_logs(pages: DataFrame) -> DataFrame:
     """Cleaned team-game rows of every stored page fetch, tagged with url and fetched_at.
 
-    Pages without the wanted table contribute nothing.
+    Cells are found by the header above them. Pages without the wanted table, or whose table lacks
+    one of its columns, contribute nothing.
     """
-    return clean_team_log(extract_table_rows(pages))
+    return clean_team_log(extract_table_rows(pages, TABLE_HEADER))
 
 
 def game_log_backfill(pages: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def log_pages_to_fetch(pages: DataFrame, teams: DataFrame, since=None, until=Non
     wanted = teams.select(F.col("code").alias("team")).distinct().select(
         "team", F.explode(seasons_in_range(first, last)).alias("season")).select(
         "team", "season", F.explode(F.array(F.lit("reg"), F.lit("post"))).alias("phase"))
-    readable = parse_team_log_rows(extract_table_rows(pages)).select(*key).distinct()
+    readable = parse_team_log_rows(extract_table_rows(pages, TABLE_HEADER)).select(*key).distinct()
     tried = pages.groupBy(*key).agg(F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt"))
     return wanted.join(readable, key, "left_anti").join(tried, key, "left").select(
         *key, F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_attempt")

@@ -1,4 +1,4 @@
-"""Legacy player tables: name-to-id lookup, injury report consolidation, player game logs."""
+"""Legacy player tables: name-to-id lookup, injury reports, player game logs and season profiles."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import strip_ws
 from courtline.operators.common import small_side
+from courtline.sources.player_stats import SCAN_PLAYER_STATS_SQL
 
 #: The 17 numeric columns of a player's advanced game log, in page order.
 PLAYER_LOG_NUMBERS = ["gs", "mp", "ts_pct", "efg_pct", "orb_pct", "drb_pct", "trb_pct",
@@ -120,19 +121,45 @@ def player_season_stats(clean_logs: DataFrame) -> DataFrame:
             .unionByName(tot.withColumn("kind", F.lit("totals")), allowMissingColumns=True))
 
 
-def scan_player_stats(spark, root: str, kinds: Sequence[str], start: int, stop: int,
-                      team: str | None = None) -> DataFrame:
-    """Stack landed player-season JSON under ``root/kind=<k>/season=<s>/team=<t>``.
+#: Columns of a player season: the kind of statistics that each comes from, and the statistic.
+PROFILE_COLUMNS = {
+    **{name: ("totals", name) for name in ("games", "minutes_played", "points", "total_rb", "assists")},
+    **{name: ("advanced", name) for name in ("ts_percent", "usage_percent", "win_shares")},
+    **{f"playoff_{name}": ("playoff_totals", name) for name in ("games", "minutes_played", "points", "total_rb", "assists")},
+}
 
-    Seasons are inclusive; ``team`` None means all teams. Filters on the
-    directory columns prune the folders that are read.
-    """
-    df = spark.read.option("basePath", root).json(root)
-    df = df.filter(F.col("kind").isin(list(kinds)) & F.col("season").between(start, stop))
-    if team is not None:
-        df = df.filter(F.col("team") == team)
-    return df
 
+def player_season_profiles(records: DataFrame) -> DataFrame:
+    """One row per player, season and team: totals, advanced rates and playoff totals side by side.
+
+    ``records`` come from :func:`courtline.sources.player_stats.scan_player_stats`. The last of a
+    player's records in a response counts; a kind without one gives nulls. The name comes from the
+    totals, else the advanced rates, else the playoffs. Records without a player id are left out.
+    """
+    stats = sorted({stat for _, stat in PROFILE_COLUMNS.values()})
+    kinds = list(dict.fromkeys(kind for kind, _ in PROFILE_COLUMNS.values()))
+    seasons = records.where("player_id is not null").groupBy("player_id", "season", "team").agg(*[
+        F.max_by(F.struct("player_name", *stats), F.when(F.col("kind") == kind, F.col("position"))).alias(kind) for kind in kinds])
+    return seasons.select(
+        "player_id", "season", "team", F.coalesce(*[F.col(kind)["player_name"] for kind in kinds]).alias("player_name"),
+        *[F.col(kind)[stat].alias(name) for name, (kind, stat) in PROFILE_COLUMNS.items()])
+
+
+#: DuckDB SQL: the player seasons of all responses, from the records of SCAN_PLAYER_STATS_SQL.
+PLAYER_SEASON_PROFILES_SQL = f"""
+WITH records AS ({SCAN_PLAYER_STATS_SQL}),
+last AS (SELECT * FROM records WHERE player_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY kind, season, team, player_id ORDER BY position DESC) = 1),
+keys AS (SELECT DISTINCT player_id, season, team FROM last)
+SELECT k.player_id, k.season, k.team, coalesce(t.player_name, a.player_name, p.player_name) AS player_name,
+       t.games, t.minutes_played, t.points, t.total_rb, t.assists, a.ts_percent, a.usage_percent, a.win_shares,
+       p.games AS playoff_games, p.minutes_played AS playoff_minutes_played, p.points AS playoff_points,
+       p.total_rb AS playoff_total_rb, p.assists AS playoff_assists
+FROM keys k
+LEFT JOIN last t ON t.kind = 'totals' AND (t.player_id, t.season, t.team) = (k.player_id, k.season, k.team)
+LEFT JOIN last a ON a.kind = 'advanced' AND (a.player_id, a.season, a.team) = (k.player_id, k.season, k.team)
+LEFT JOIN last p ON p.kind = 'playoff_totals' AND (p.player_id, p.season, p.team) = (k.player_id, k.season, k.team)
+"""
 
 #: DuckDB SQL: stats-site id of each distinct injured player name (last listed row wins).
 PLAYER_ID_LOOKUP_SQL = """

@@ -266,14 +266,16 @@ def store_eval_results(results: DataFrame, config: dict, market: DataFrame, stor
     """Append one evaluation run under run number ``1 + highest stored`` (1 when empty).
 
     Each fold-metric row carries the run's configuration as JSON, its creation
-    time and the one-row market benchmark. Earlier runs are not touched.
+    time and the one-row market benchmark. Earlier runs are not touched. A
+    ``created_at`` without a time zone is in UTC.
     Returns the new run number.
     """
     spark = results.sparkSession
     stored = read_or_empty(spark, store_path, EVAL_STORED)
     last = stored.agg(F.max("run_id")).first()[0]
     run_id = int(last or 0) + 1
-    created = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    created = created_at or dt.datetime.now(dt.timezone.utc)
+    created = created if created.tzinfo else created.replace(tzinfo=dt.timezone.utc)
     m = market.select(F.col("n").alias("market_n"), F.col("bias").alias("market_bias"),
                       F.col("mae").alias("market_mae"), F.col("rmse").alias("market_rmse"))
     out = _attach_one_row(results.select(*FOLD_RESULT.fieldNames()), m)

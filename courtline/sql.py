@@ -7,7 +7,7 @@ names; tests compare each job with its statement.
 from __future__ import annotations
 
 from courtline.operators import features, game_logs, keys, market, odds, players, profile
-from courtline.sources import tables
+from courtline.sources import player_stats, tables
 
 
 def oracle_queries() -> dict[str, str]:
@@ -45,5 +45,7 @@ def oracle_queries() -> dict[str, str]:
         "column_profile": profile.FLAT_ODDS_COLUMN_PROFILE_SQL,
         "player_id_lookup": players.PLAYER_ID_LOOKUP_SQL,
         "consolidate_injuries": players.CONSOLIDATE_INJURIES_SQL,
+        "scan_player_stats": player_stats.SCAN_PLAYER_STATS_SQL,
+        "player_season_profiles": players.PLAYER_SEASON_PROFILES_SQL,
         "write_player_json": players.PLAYER_IDS_ROUND_TRIP_SQL,
     }

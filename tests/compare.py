@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["team_names", "flat_odds", "odds_days", "odds_polls", "log_pages", "log_records",
-          "player_ids", "player_logs", "injury_rows"]
+          "player_ids", "player_logs", "player_stats", "injury_rows"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

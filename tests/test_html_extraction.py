@@ -1,5 +1,6 @@
 """Table extraction against the standard library's HTML parser, page by page."""
 
+import datetime as dt
 import os
 from html.parser import HTMLParser
 
@@ -130,3 +131,41 @@ def test_game_log_backfill_matches_plain_python(spark, sf001):
          r["ot"], r["home_margin"], r["ortg"], r["opp_ft_per_fga"])
         for r in game_log_backfill(read_table(spark, sf001, "log_pages")).collect())
     assert got == want and len(got) > 0
+
+
+def _page(header, rows):
+    """A made-up page with one game-log table."""
+    cells = lambda tag, texts: "<tr>" + "".join(f"<{tag}>{t}</{tag}>" for t in texts) + "</tr>"
+    return (f'<table id="team_game_log_adv_reg"><thead>{cells("th", header)}</thead>'
+            f'<tbody>{"".join(cells("td", r) for r in rows)}</tbody></table>')
+
+
+def test_cells_are_found_by_their_header(spark):
+    from courtline.operators.game_logs import TABLE_HEADER, log_pages_to_fetch, page_team_logs
+
+    row = ["1", "1", "2023-01-02", "@", "BBB", "W", "101", "99", "", *[str(i) for i in range(9, 27)]]
+    order = [*range(5, 27), *range(5)]
+    # Columns of the same name keep their order among themselves: here the score stands before the opponent.
+    order.remove(4)
+    order.insert(0, 4)
+    pages = [
+        ("plain", _page(TABLE_HEADER, [row])),
+        ("more columns", _page(["Note", *TABLE_HEADER[:6], "New", *TABLE_HEADER[6:]], [["x", *row[:6], "y", *row[6:]]])),
+        ("other order", _page([TABLE_HEADER[i] for i in order], [[row[i] for i in order]])),
+        ("short row", _page(TABLE_HEADER, [row[:12]])),
+        ("no pace", _page([h for h in TABLE_HEADER if h != "Pace"], [row[:-1]])),
+        ("no header", _page([], [row])),
+    ]
+    df = spark.createDataFrame([(url, "AAA", 2023, "reg", dt.datetime(2023, 1, 3), html) for url, html in pages],
+                               "url string, team string, season int, phase string, fetched_at timestamp, html string")
+    logs = {r.url: r for r in page_team_logs(df).collect()}
+    assert set(logs) == {"plain", "more columns", "other order", "short row"}
+    for url, r in logs.items():
+        assert (r.game_id, r.opp, r.tm_score, r.opp_score, r.home_margin) == ("2023-01-02-BBB-AAA", "BBB", 101, 99, -2)
+        assert (r.ortg, r.pace) == (9.0, 11.0)
+        assert (r.efg_pct, r.opp_efg_pct, r.opp_ft_per_fga) == ((None,) * 3 if url == "short row" else (19.0, 23.0, 26.0))
+    assert {r.url for r in html_table_rejects(df, TABLE_HEADER).collect()} == {"no pace", "no header"}
+    assert html_table_rejects(df).count() == 0
+    teams = spark.createDataFrame([("AAA",)], "code string")
+    unread = df.where("url in ('no pace', 'no header')")
+    assert log_pages_to_fetch(unread, teams).where("phase = 'reg'").first().attempts == 2

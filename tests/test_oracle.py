@@ -39,6 +39,8 @@ JOBS = {
     "column_profile": jobs.column_profile,
     "player_id_lookup": jobs.player_id_lookup,
     "consolidate_injuries": jobs.consolidate_injuries,
+    "scan_player_stats": jobs.scan_player_stats,
+    "player_season_profiles": jobs.player_season_profiles,
     "write_player_json": jobs.write_player_json,
 }
 

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from courtline.operators.game_logs import game_log_backfill
+from courtline.operators.game_logs import TABLE_HEADER, game_log_backfill
 from courtline.operators.players import clean_player_log, player_season_stats
 from courtline.plans.loads import refresh_recent_game_logs
 from courtline.sinks.store import read_game_logs
@@ -16,7 +16,8 @@ def _page(team, fetched, *games):
     rows = "".join("<tr><th>{}</th><td>{}</td><td>{}</td><td></td><td>{}</td><td>W</td><td>{}</td><td>{}</td><td></td>{}</tr>"
                    .format(n, n, day, opp, ours, theirs, "<td>.5</td>" * 18)
                    for n, (day, opp, ours, theirs) in enumerate(games, 1))
-    html = f'<table id="team_game_log_adv_reg"><thead><tr><th>Rk</th></tr></thead><tbody>{rows}</tbody></table>'
+    header = "".join(f"<th>{text}</th>" for text in TABLE_HEADER)
+    html = f'<table id="team_game_log_adv_reg"><thead><tr>{header}</tr></thead><tbody>{rows}</tbody></table>'
     return f"https://site.example/{team}", team, 2024, "reg", fetched, html
 
 
