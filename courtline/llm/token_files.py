@@ -39,12 +39,12 @@ def write_token_files(docs: DataFrame, path: str, ranks_file: str | None = None,
     ranks_file = ranks_file or default_ranks_file()
     texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    tokens = stored(texts.mapInArrow(_tokenizer(ranks_file, end_id), f"id {id_type}, tie long, ids binary"), "tokens")
+    tokens = stored(texts.mapInArrow(_tokenizer(ranks_file, end_id), f"id {id_type}, tie long, n long, ids binary"), "tokens")
     # One row for each id of the vocabulary that occurs.
-    counts = tokens.select("ids").mapInArrow(_count_ids, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = tokens.select("n", "ids").mapInArrow(_count_ids, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     by_rank = np.array([r.token for r in counts.orderBy(F.desc("n"), "token").collect()], "<u4")
     tokens.sparkSession.createDataFrame([(bytearray(by_rank.tobytes()),)], "ids binary").coalesce(1).write.parquet(f"{path}/ranks")
-    tokens.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "ids").mapInArrow(
+    tokens.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "n", "ids").mapInArrow(
         _encoder(by_rank), f"file int, before long, id {id_type}, n_tokens long, control binary, data binary",
     ).write.parquet(f"{path}/documents")
 
@@ -69,19 +69,27 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
 def _tokenizer(ranks_file: str, end_id: int) -> Callable:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file)
+        narrowest = np.min_scalar_type(max(encoding.max_token_value, end_id))
         for batch in batches:
-            ids = [np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4").tobytes()
+            ids = [np.array([*encoding.encode(text or "", allowed_special="all"), end_id], narrowest)
                    for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(ids, pa.binary())], ["id", "tie", "ids"])
+                [batch.column("id"), pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(map(len, ids), pa.int64()),
+                 pa.array([x.tobytes() for x in ids], pa.binary())], ["id", "tie", "n", "ids"])
     return tokenize
 
 
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The ids of each document, from as many bytes each as the vocabulary needs."""
+    held = (x.as_buffer() for x in batch.column("ids"))
+    return [np.frombuffer(x, f"u{x.size // n}") for x, n in zip(held, batch.column("n").to_pylist())]
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(seen))
+        for ids in _ids(batch):
+            counts = np.bincount(ids, minlength=len(seen))
             counts[:len(seen)] += seen
             seen = counts
     tokens = np.flatnonzero(seen)
@@ -113,12 +121,11 @@ def _encoder(by_rank: np.ndarray) -> Callable:
         rank_of[by_rank] = np.arange(len(by_rank))
         file, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column("ids")]
-            sizes = np.array([len(x) for x in ids], np.int64)
+            ids, sizes = _ids(batch), batch.column("n").to_numpy()
             control, data = zip(*(encode_ranks(rank_of[x]) for x in ids))
             ends = before + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), file, np.int32)), pa.array(ends - sizes), batch.column("id"), pa.array(sizes),
+                [pa.array(np.full(len(ids), file, np.int32)), pa.array(ends - sizes), batch.column("id"), batch.column("n"),
                  pa.array(control, pa.binary()), pa.array(data, pa.binary())],
                 ["file", "before", "id", "n_tokens", "control", "data"])
             before = int(ends[-1])
