@@ -199,6 +199,11 @@ def bookmaker_miss_report(spark, base):
     return mkt.bookmaker_miss_report(residuals(spark, base))
 
 
+def bookmaker_bias_interval(spark, base):
+    """Per bookmaker and for all together, the average miss with a 95 % interval."""
+    return mkt.bookmaker_bias_interval(residuals(spark, base))
+
+
 def market_benchmark(spark, base):
     """One-row miss statistics over all game and bookmaker pairs."""
     return mkt.market_benchmark(residuals(spark, base))
@@ -343,6 +348,12 @@ def model_vs_market(spark, base):
     return mdl.model_vs_market(feat.matchup_features_strict(logs)[0], consensus_line(spark, base))
 
 
+def tune_ridge_penalty(spark, base, holdout_start="2023-04-14"):
+    """Ridge penalties by walk-forward error over all landed seasons, and the chosen one's holdout error."""
+    logs = loads.all_game_logs(*[_t(spark, base, name) for name in ("log_records", "log_pages", "season_logs")])
+    return mdl.tune_ridge_penalty(feat.matchup_features_strict(logs)[0].persist(), holdout_start)
+
+
 def gbt_walk_forward(spark, base):
     """Per-fold boosted trees with the three presets, scored like the baselines."""
     return mdl.gbt_walk_forward(evaluation_table(spark, base))

@@ -107,3 +107,28 @@ def test_large_folds_are_fitted_by_mllib(spark, monkeypatch):
     cfg = mdl.FoldConfig(n_splits=2, test_days=5, min_train_days=20)
     scores = {r.fold: r.rmse for r in mdl.gbt_walk_forward(made_up_games(spark, 2), cfg, [GbtPreset("m", 10, 0.3, 3, 2, 1.0, "all")]).collect()}
     assert set(scores) == {"1", "2", "overall"} and scores["overall"] < 6
+
+
+def test_penalty_is_chosen_without_the_holdout(spark):
+    cfg, penalties = mdl.FoldConfig(n_splits=2, test_days=5, min_train_days=15), [0.1, 10.0, 1e6]
+    games = made_up_games(spark, 3)
+    start = "2024-02-01"
+    result = mdl.tune_ridge_penalty(games, start, penalties, cfg).collect()
+    assert [r.penalty for r in result] == penalties and sum(r.chosen for r in result) == 1
+    rows = sorted(games.collect(), key=lambda r: r.game_id)
+    x, y = np.array([r[5:] for r in rows]), np.array([r.home_margin for r in rows])
+    held = np.array([r.date >= dt.date.fromisoformat(start) for r in rows])
+    for r in result:
+        alone = mdl.ridge_walk_forward(games.where(f"date < '{start}'"), cfg, r.penalty).where("fold = 'overall'").first()
+        assert (r.cv_mae, r.cv_rmse) == pytest.approx((alone.mae, alone.rmse))
+        if r.chosen:
+            assert r.cv_rmse == min(o.cv_rmse for o in result)
+            intercept, weights = closed_form(x[~held], y[~held], r.penalty)
+            error = x[held] @ weights + intercept - y[held]
+            assert (r.n_holdout, r.holdout_mae, r.holdout_bias) == pytest.approx((held.sum(), np.abs(error).mean(), error.mean()))
+        else:
+            assert (r.n_holdout, r.holdout_mae, r.holdout_rmse, r.holdout_bias) == (None,) * 4
+    changed = games.withColumn("home_margin", F.expr(f"IF(date < '{start}', home_margin, 99.0)"))
+    assert [r[:4] for r in mdl.tune_ridge_penalty(changed, start, penalties, cfg).collect()] == [r[:4] for r in result]
+    without = mdl.tune_ridge_penalty(games, "2030-01-01", penalties, cfg).where("chosen").first()
+    assert (without.n_holdout, without.holdout_mae) == (0, None)
