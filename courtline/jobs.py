@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import audit as audit_ops
+from courtline.operators import betting as bets
 from courtline.operators import features as feat
 from courtline.operators import game_logs as gl
 from courtline.operators import keys as key_ops
@@ -148,6 +149,16 @@ def quotes_after_tipoff(spark, base):
     return od.quotes_after_tipoff(prepared_odds(spark, base))
 
 
+def odds_profile_by_season(spark, base, path: str | None = None):
+    """Bring the stored season profiles up to date and return the profile per season and of all seasons.
+
+    Keep ``path`` from run to run, and each run reads only the seasons that it finds new.
+    """
+    path = path or f"{work_dir(spark, 'profiles')}/flat_odds"
+    store.add_season_profiles(_t(spark, base, "flat_odds"), path)
+    return prof.profile_from_sketches(store.read_season_profiles(spark, path))
+
+
 def flatten_stage_counts(spark, base):
     """Row counts after each flattening level of the daily snapshots."""
     return od.flatten_stage_counts(_t(spark, base, "odds_days"))
@@ -348,10 +359,26 @@ def model_vs_market(spark, base):
     return mdl.model_vs_market(feat.matchup_features_strict(logs)[0], consensus_line(spark, base))
 
 
+def _all_game_logs(spark, base):
+    return loads.all_game_logs(*[_t(spark, base, name) for name in ("log_records", "log_pages", "season_logs")])
+
+
+def spread_bet_backtest(spark, base):
+    """Profit of bets on spreads that a model of earlier seasons disagrees with, by threshold, season and bookmaker."""
+    return bets.spread_bet_backtest(feat.matchup_features_strict(_all_game_logs(spark, base))[0],
+                                    bets.quotes_before_tipoff(_t(spark, base, "flat_odds"), _t(spark, base, "team_names")))
+
+
+def unusual_line_payoff(spark, base):
+    """Profit of bets on lines that stand out from the other bookmakers', by threshold and bookmaker."""
+    logs = loads.all_game_logs(_t(spark, base, "log_records"), _t(spark, base, "log_pages"))
+    return bets.unusual_line_payoff(bets.quotes_before_tipoff(_t(spark, base, "flat_odds"), _t(spark, base, "team_names")),
+                                    gl.home_game_rows(logs))
+
+
 def tune_ridge_penalty(spark, base, holdout_start="2023-04-14"):
     """Ridge penalties by walk-forward error over all landed seasons, and the chosen one's holdout error."""
-    logs = loads.all_game_logs(*[_t(spark, base, name) for name in ("log_records", "log_pages", "season_logs")])
-    return mdl.tune_ridge_penalty(feat.matchup_features_strict(logs)[0].persist(), holdout_start)
+    return mdl.tune_ridge_penalty(feat.matchup_features_strict(_all_game_logs(spark, base))[0].persist(), holdout_start)
 
 
 def gbt_walk_forward(spark, base):

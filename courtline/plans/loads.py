@@ -101,12 +101,13 @@ def odds_warehouse_build(quotes: Sequence[DataFrame], log_records: DataFrame, pa
     return read_odds(spark, paths.odds), report, missing
 
 
-def all_game_logs(log_records: DataFrame, pages: DataFrame, older_records: DataFrame) -> DataFrame:
+def all_game_logs(log_records: DataFrame, pages: DataFrame, older_records: DataFrame | None = None) -> DataFrame:
     """Every landed game log, one row per (game_id, team): from the newer export, else pages, else the older export."""
-    newer, older = (scan_game_logs_csv(records).select(*GAME_LOG_COLUMNS, F.lit(source).alias("_src"), F.col("line_no").alias("_pos"))
-                    for records, source in ((log_records, 0), (older_records, 2)))
+    exports = [(log_records, 0)] + ([(older_records, 2)] if older_records is not None else [])
+    landed = [scan_game_logs_csv(records).select(*GAME_LOG_COLUMNS, F.lit(source).alias("_src"), F.col("line_no").alias("_pos"))
+              for records, source in exports]
     web = game_log_backfill(pages).select(*GAME_LOG_COLUMNS, F.lit(1).alias("_src"), F.lit(None).cast("long").alias("_pos"))
-    return first_per_key(newer.unionByName(web).unionByName(older), GAME_LOG_KEY,
+    return first_per_key(reduce(DataFrame.unionByName, landed, web), GAME_LOG_KEY,
                          [F.col("_src"), F.col("_pos").asc_nulls_last()]).select(*GAME_LOG_COLUMNS)
 
 

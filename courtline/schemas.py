@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, ShortType, StringType,
+    ArrayType, BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType, ShortType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -109,6 +109,12 @@ GAME_LOG_KEY = ["game_id", "team"]
 #: Statistics averaged into rolling form features, in feature order.
 FORM_STATS = ["home_margin"] + RATE_COLUMNS
 
+#: Stored column sketches, one row per season and column.
+SEASON_SKETCHES = StructType([
+    StructField("column_name", StringType()), StructField("n_rows", LongType()), StructField("nulls", LongType()),
+    StructField("values_seen", BinaryType()), StructField("ranks", BinaryType()), StructField("season", IntegerType()),
+])
+
 FOLD_RESULT = StructType([
     StructField("model", StringType()),
     StructField("fold", StringType()),

@@ -19,9 +19,10 @@ from pyspark.sql.types import (
 from courtline.functions import PACIFIC, local_date, season_end_year, snapshot_file_parts
 from courtline.operators.common import first_per_key
 from courtline.operators.odds import first_quote_per_key
+from courtline.operators.profile import season_sketches
 from courtline.schemas import (
     FOLD_RESULT, GAME_LOG_COLUMNS, GAME_LOG_KEY, GAME_LOGS, ODDS, ODDS_COLUMNS, ODDS_KEY,
-    PROCESSED_ODDS,
+    PROCESSED_ODDS, SEASON_SKETCHES,
 )
 from courtline.session import cut_lineage
 
@@ -307,3 +308,24 @@ def spread_for_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     Adaptive execution splits large partitions and joins small ones.
     """
     return df.hint("rebalance", *[F.col(c) for c in partition_cols])
+
+
+def add_season_profiles(df: DataFrame, path: str) -> list[int]:
+    """Store the column sketches of every season of ``df`` that the store lacks; returns those seasons.
+
+    Stored seasons are filtered out in the scan, so only new seasons' rows are read. A season is
+    stored once, so add it when it is complete. Rows without a season are left out.
+    """
+    spark = df.sparkSession
+    known = [r.season for r in read_season_profiles(spark, path).select("season").distinct().collect()]
+    new = df.where(F.col("season").isNotNull() & ~F.col("season").isin(known))
+    sketches = cut_lineage(season_sketches(new))
+    added = sorted(r.season for r in sketches.select("season").distinct().collect())
+    if added:
+        sketches.repartition("season").write.mode("append").partitionBy("season").parquet(path)
+    return added
+
+
+def read_season_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """The stored column sketches, one row per season and column (empty if none are stored)."""
+    return read_or_empty(spark, path, SEASON_SKETCHES)
