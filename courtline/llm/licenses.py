@@ -5,20 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.license_texts import NOTICES, PASSAGE, PASSAGES, TITLES
 from courtline.llm.tables import stored
+from courtline.operators.common import small_side
 
-#: Usual wordings of licence notices, with the licence's SPDX name where there is one.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Proprietary", "All rights reserved."),
-]
+#: Wordings that files are compared with, with the licence's SPDX name where there is one.
+TEMPLATES = NOTICES + TITLES + PASSAGES
+#: Says little on its own, since other licences' texts hold it too; counts only where no other template is similar.
+WEAKEST = "Proprietary"
 #: Lines that can be licence notices, and names of files that hold a licence for their folder.
 NOTICE = r"(?i)licen[sc]e|copyright|rights reserved|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)([-._].*)?$"
@@ -28,9 +22,10 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence of each of ``files``.
 
-    Every notice line of a file, wherever it stands, and a licence file's whole text too, are
-    compared with the templates by the cosine of their word vectors, weighted by how rare each
-    word is in all notices. A file without a notice that is similar enough takes the licence of
+    Every notice line of a file, every standard header, title or short licence in it, wherever it
+    stands, and a licence file's whole text too, are compared with the templates by the cosine of
+    their word vectors, weighted by how rare each word is in all notices. "All rights reserved"
+    counts only where nothing else is similar. A file without a notice that is similar enough takes the licence of
     the nearest folder above it that has a licence file. Returns a row for each row of ``files``:
     its path, ``license``, ``similarity``, and ``declared_in`` (the file's path, or the folder's,
     ending in ``/``); all null where nothing is found. Equal similarities go to the first template.
@@ -39,12 +34,15 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     path = F.coalesce(path_col, F.lit(""))
     whole = F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENSE_FILE)
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(NOTICE))
-    notices = F.when(whole, F.array_union(F.array(text_col), lines)).otherwise(lines)
+    parts = F.array_union(lines, F.regexp_extract_all(text_col, F.lit(PASSAGE), F.lit(0)))
+    notices = F.when(whole, F.array_union(F.array(text_col), parts)).otherwise(parts)
     found = files.where(F.col(text_col).isNotNull() & (whole | F.col(text_col).rlike(NOTICE))).select(
         path.alias("path"), F.posexplode(notices).alias("notice", "text"))
     own = stored(_most_similar(stored(found, "notices"), templates or TEMPLATES, min_similarity), "licenses")
     folders = own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)).groupBy(
         F.regexp_replace("path", r"[^/]*$", "").alias("folder")).agg(F.max("best").alias("best"))
+    # Every file looks up the root folder, so a shuffle would gather all of them under one key.
+    folders = small_side(stored(folders, "folders"))
     paths = files.select(path.alias("path")).distinct()
     parts = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
@@ -63,7 +61,7 @@ def _words(text: Column) -> Column:
 
 
 def _most_similar(notices: DataFrame, templates: list[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """``path`` and ``best`` (similarity, minus the template's place, name) of files with a similar notice."""
+    """``path`` and ``best`` (name, similarity and what ranks them) of files with a similar notice."""
     spark = notices.sparkSession
     counted = notices.select("path", "notice", F.explode(_words(F.col("text"))).alias("word")).groupBy(
         "path", "notice", "word").agg(F.count("*").alias("times"))
@@ -86,4 +84,5 @@ def _most_similar(notices: DataFrame, templates: list[tuple[str, str]], min_simi
     similar = ours.join(F.broadcast(theirs), "word").groupBy("path", "notice", "license", "place").agg(
         F.sum(F.col("weight") * F.col("share")).alias("product")).join(length, ["path", "notice"]).withColumn(
         "similarity", F.round(F.col("product") / F.col("length"), 6)).where(F.col("similarity") >= min_similarity)
-    return similar.groupBy("path").agg(F.max(F.struct("similarity", "place", "license")).alias("best"))
+    return similar.groupBy("path").agg(F.max(F.struct(
+        (F.col("license") != WEAKEST).alias("telling"), "similarity", "place", "license")).alias("best"))
