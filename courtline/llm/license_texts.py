@@ -19,8 +19,10 @@ NOTICES = [
 TITLES = [
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
 ]
@@ -80,9 +82,11 @@ PASSAGES = [
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", _BSD.format(third="")),
     ("BSD-3-Clause", _BSD.format(third=_BSD_THIRD)),
+    ("GPL-1.0", _GNU_HEADER.format(work="program", kind="", version="1")),
     ("GPL-2.0", _GNU_HEADER.format(work="program", kind="", version="2")),
     ("GPL-3.0", _GNU_HEADER.format(work="program", kind="", version="3")),
     ("ISC", _ISC),
+    ("LGPL-2.0", _GNU_HEADER.format(work="library", kind="Library ", version="2")),
     ("LGPL-2.1", _GNU_HEADER.format(work="library", kind="Lesser ", version="2.1")),
     ("LGPL-3.0", _GNU_HEADER.format(work="library", kind="Lesser ", version="3")),
     ("MIT", _MIT),
@@ -93,4 +97,4 @@ PASSAGE = (
     r"(?i)(?:redistribution and use|permission is hereby|permission to use, copy|licensed under the apache"
     r"|this \w+ is free software)[\s\S]{0,4000}?(?:such\W+damage|dealings\W+in\W+the\W+software"
     r"|performance\W+of\W+this\W+software|for\W+more\W+details|limitations\W+under\W+the\W+license)"
-    r"|(?:gnu (?:affero |lesser )?general public|apache) license\W+version [0-9.]+, (?:[0-9]+ )?[a-z]+ [0-9]{4}")
+    r"|(?:gnu (?:affero |lesser |library )?general public|apache) license\W+version [0-9.]+, (?:[0-9]+ )?[a-z]+ [0-9]{4}")
