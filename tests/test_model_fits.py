@@ -1,6 +1,7 @@
 """Ridge models from running sums and boosted trees, against plain NumPy and plain Python."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import models as mdl
 from courtline.operators.ridge import expanding_ridge, first_model, predicted
+from courtline.operators import trees
 from courtline.operators.trees import BINS, GbtPreset, boosted_predictions
 
 
@@ -84,6 +86,33 @@ def test_trees_equal_plain_growing(depth, least, l2):
     assert boosted_predictions(train, label, test, preset) == pytest.approx(plain_boosting(train, label, test, preset))
 
 
+def test_games_are_counted_in_steps(monkeypatch):
+    rng = np.random.default_rng(3)
+    train, test, label = rng.normal(size=(150, 5)), rng.normal(size=(20, 5)), rng.normal(size=150)
+    preset = GbtPreset("small", 4, 0.3, 3, 2, 1.0, "all", l2=1.0)
+    monkeypatch.setattr(trees, "COUNTED_AT_ONCE", 7)
+    assert boosted_predictions(train, label, test, preset) == pytest.approx(plain_boosting(train, label, test, preset))
+
+
+def test_boosting_holds_few_bytes_for_each_game():
+    n, rng = 50_000, np.random.default_rng(5)
+    bins, label = rng.integers(0, BINS, (138, n), np.uint8), rng.normal(size=n)
+    tracemalloc.start()
+    trees.boosted(bins, label, GbtPreset("small", 2, 0.1, 4, 30, 1.0, "all"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak / n < 500
+
+
+def test_cuts_come_from_the_training_games_of_each_fold(spark):
+    games = mdl.feature_arrays(made_up_games(spark, 3))
+    starts = [dt.date(2024, 1, 11), dt.date(2024, 1, 25)]
+    rows = games.collect()
+    for start, cuts in zip(starts, trees.fold_cuts(games, starts)):
+        train = np.array([r.x for r in rows if r.date < start])
+        assert cuts.tolist() == np.quantile(train, np.arange(1, BINS) / BINS, axis=0).T.tolist()
+
+
 def made_up_games(spark, partitions):
     rng = np.random.default_rng(8)
     rows = [(f"g{d}-{k}", dt.date(2024, 1, 1) + dt.timedelta(days=d), "ALC", "BOW", float(8 * x + rng.normal()), float(x), float(rng.normal()))
