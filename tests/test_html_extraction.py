@@ -6,7 +6,8 @@ from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 
-from courtline.sources.html import extract_html_table, html_table_rejects
+from courtline.operators.game_logs import TABLE_HEADER
+from courtline.sources.html import extract_html_table, extract_table_rows, html_table_rejects
 from courtline.session import read_table
 
 WANTED = {"team_game_log_adv_reg", "team_game_log_adv_post"}
@@ -169,3 +170,12 @@ def test_cells_are_found_by_their_header(spark):
     teams = spark.createDataFrame([("AAA",)], "code string")
     unread = df.where("url in ('no pace', 'no header')")
     assert log_pages_to_fetch(unread, teams).where("phase = 'reg'").first().attempts == 2
+
+
+def test_pages_of_one_file_are_searched_by_many_tasks(spark, sf001):
+    pages = read_table(spark, sf001, "log_pages").coalesce(1)
+    for columns in (None, TABLE_HEADER):
+        rows = extract_table_rows(pages, columns)
+        assert len({r.part for r in rows.selectExpr("spark_partition_id() AS part").distinct().collect()}) > 1
+        before_dealing = rows._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[1].lower()
+        assert "regexp" not in before_dealing and "rlike" not in before_dealing
