@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -196,6 +198,9 @@ SNAPSHOT_STORE = StructType([
     StructField("hhmm", StringType()),
 ])
 
+#: Writes that share the days of a snapshot store and run at the same time.
+SLOT_WRITES = 8
+
 
 def write_snapshots(landed: DataFrame, store_path: str) -> None:
     """Store raw snapshot rows by mode, league prefix, day and HHMM slot.
@@ -203,7 +208,8 @@ def write_snapshots(landed: DataFrame, store_path: str) -> None:
     ``landed`` has mode, file_name and payload (plus any columns that identify a
     row). A file landed twice is stored once (its rows are copies), and writing a
     slot again replaces it: partitions are overwritten dynamically, so other
-    slots are untouched.
+    slots are untouched. Spark's driver moves the finished slots of a write into
+    place one by one, so the days are divided among :data:`SLOT_WRITES` writes.
     """
     parts = snapshot_file_parts("file_name")
     # One shuffle by (mode, file_name): the set of a file's distinct rows is built
@@ -217,8 +223,16 @@ def write_snapshots(landed: DataFrame, store_path: str) -> None:
         "file_name", F.col("_r.payload").alias("payload"), "n_rows", "mode",
         parts["prefix"].alias("prefix"), parts["file_date"].alias("day"),
         parts["hhmm"].alias("hhmm")).filter(F.col("prefix").isNotNull())
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("mode", "prefix", "day", "hhmm").parquet(store_path))
+    # All slots of a day go to one task, which makes the day's folder once.
+    day = ["mode", "prefix", "day"]
+    shared = cut_lineage(out.repartition(*day).withColumn("_write", F.pmod(F.xxhash64(*day), F.lit(SLOT_WRITES))))
+
+    def write(number: int) -> None:
+        (shared.filter(F.col("_write") == number).drop("_write").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("mode", "prefix", "day", "hhmm").parquet(store_path))
+
+    with ThreadPoolExecutor(SLOT_WRITES) as pool:
+        list(pool.map(write, range(SLOT_WRITES)))
 
 
 def read_snapshots(spark: SparkSession, store_path: str) -> DataFrame:
