@@ -104,6 +104,32 @@ def test_boosting_holds_few_bytes_for_each_game():
     assert peak / n < 500
 
 
+def test_games_are_counted_node_by_node(monkeypatch):
+    n, rng, count, reached = 6_400, np.random.default_rng(6), np.bincount, []
+    bins = rng.integers(0, BINS, (2, n), np.uint8)
+    label = bins[0] % 8 + bins[1] % 4 + rng.normal(size=n)
+
+    def counting(x, weights=None, minlength=0):
+        if minlength >= BINS * BINS:
+            reached.append(minlength // BINS ** 2)
+        return count(x, weights, minlength)
+
+    monkeypatch.setattr(trees, "COUNTED_AT_ONCE", 100)
+    monkeypatch.setattr(np, "bincount", counting)
+    trees.boosted(bins, label, GbtPreset("small", 1, 0.1, 6, 30, 1.0, "all"))
+    assert len(reached) > 100 and np.mean(reached) < 3
+
+
+def test_features_lie_together_while_trees_grow(monkeypatch):
+    n, rng, pair, steps = 500, np.random.default_rng(7), trees._pair, []
+    bins, label = rng.integers(0, BINS, (5, n), np.uint8), rng.normal(size=n - 50)
+    preset = GbtPreset("small", 3, 0.3, 3, 5, 0.7, "0.7")
+    wanted = trees.boosted(bins, label, preset)
+    monkeypatch.setattr(trees, "_pair", lambda held, *others: (steps.append(held.strides[1]), pair(held, *others)))
+    assert trees.boosted(np.asfortranarray(bins), label, preset).tolist() == wanted.tolist()
+    assert steps == [1] * 3
+
+
 def test_cuts_come_from_the_training_games_of_each_fold(spark):
     games = mdl.feature_arrays(made_up_games(spark, 3))
     starts = [dt.date(2024, 1, 11), dt.date(2024, 1, 25)]
